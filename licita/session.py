@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -32,16 +33,23 @@ def get_session(app: str = "licita", master: str | None = None, conf: dict | Non
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; a fallback is set only
-    where that setting is absent (local runs and tests).
+    The cluster names it in ``spark.checkpoint.dir``.  Only where that setting
+    is absent is one set here: ``fallback`` if given, else (in local mode
+    only) a new folder under the system's temporary directory.  A cluster
+    session without the setting is an error, because a machine-local folder
+    is not visible to other executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
+    if not configured:
+        if fallback is None:
+            master = spark.sparkContext.master or ""
+            if not master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
+            fallback = tempfile.mkdtemp(prefix="licita-checkpoints-")
+        if "://" not in fallback:
+            os.makedirs(fallback, exist_ok=True)
+        spark.conf.set("spark.checkpoint.dir", fallback)
+        configured = fallback
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    os.makedirs(fallback, exist_ok=True) if "://" not in fallback else None
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    return configured
