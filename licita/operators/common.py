@@ -53,3 +53,28 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return (numbered.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
             .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_pid", "_local", "_offset"))
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Hint a broadcast only after checking the table's row count against ``max_rows``.
+
+    Used for dimension tables (code lists, localities, firms).  Above the
+    bound the plain DataFrame is returned and Spark plans a shuffle join,
+    with adaptive execution still free to switch at run time.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """1-based rank of each row within ``group`` under a total ``order``.
+
+    Rows get a global position from a range-partitioned sort on (group,
+    order); a group's rank is its position minus the group's first position.
+    The per-group minimum is one row per group, so no task ever holds a
+    whole group.
+    """
+    pos = with_position(df, [F.col(group).asc_nulls_first(), *order], name="_pos")
+    first = pos.groupBy(group).agg(F.min("_pos").alias("_first"))
+    return (pos.join(first, group, "left")
+            .withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int"))
+            .drop("_pos", "_first"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from licita.operators import base, boamp, decp, gencat, place
 from licita.operators.contracts import CONTRACT_COLUMNS, KEY, contract_columns, missing_key_reason
-from licita.operators.merge import latest_per_key, upsert
+from licita.operators.merge import upsert
 from licita.plans.workspace import scratch
 from licita.sources.tables import read_table
 from licita.sources.warehouse import Warehouse
@@ -94,9 +94,18 @@ def sync_feed(spark: SparkSession, root: str, table: str, warehouse: Warehouse,
     """
     feed = FEEDS[table]
     warehouse.write_part("rejects", table, feed_rejects(spark, root, table))
-    merged = upsert(warehouse.read_source(feed.source), feed_rows(spark, root, table), synced_at)
-    warehouse.register_source(feed.source)
-    return warehouse.write_source(merged, feed.source)
+    return merge_batch(warehouse, feed.source, feed_rows(spark, root, table), synced_at)
+
+
+def merge_batch(warehouse: Warehouse, source: str, rows: DataFrame,
+                synced_at: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Upsert normalised rows of one source into the warehouse; write that source's new version.
+
+    The source code is registered if absent.  Returns the source's new rows.
+    """
+    merged = upsert(warehouse.read_source(source), rows, synced_at)
+    warehouse.register_source(source)
+    return warehouse.write_source(merged, source)
 
 
 def _sync_query(spark: SparkSession, root: str, table: str, columns: list[str]) -> DataFrame:
