@@ -24,20 +24,29 @@ def latest_per_key(batch: DataFrame, keys: Sequence[str] = KEY, order_col: str =
 def upsert(target: DataFrame, batch: DataFrame, synced_at: datetime | str,
            keys: Sequence[str] = KEY, order_col: str = ARRIVAL,
            columns: Sequence[str] = tuple(CONTRACT_COLUMNS)) -> DataFrame:
-    """Insert new keys; on a match the batch row replaces every column, nulls included.
+    """Insert new keys; on a match the winning row replaces every column, nulls included.
 
-    The batch's latest arrival per key wins and is stamped with ``synced_at``;
-    target rows whose key the batch does not touch are kept as they are.
-    Nothing is deleted.  One shuffle on the key: the target and the batch are
-    unioned and the batch row is preferred per key.
+    The batch's latest row per key (greatest ``order_col``) is stamped with
+    ``synced_at``.  When the target carries ``order_col`` too (the warehouse
+    stores it beside each row), a batch row replaces the target row only if
+    it is not older, so batches can arrive in any order, or twice, and the
+    result is that of one load of everything; a re-delivered row wins its
+    tie and changes only the sync time.  A target without ``order_col``
+    always yields to the batch.  Nothing is deleted.  One shuffle on the key.
     """
     stamp = F.lit(synced_at).cast("timestamp_ntz") if not isinstance(synced_at, datetime) \
         else F.lit(synced_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
     fresh = latest_per_key(batch, keys, order_col).withColumn("last_synced_at", stamp)
-    cols = list(columns)
-    both = (target.select(*cols).withColumn("_from_batch", F.lit(0))
+    cols = [c for c in columns if c != order_col] + [order_col]
+    ordered = order_col in target.columns
+    old = target.select(*cols) if ordered else \
+        target.select(*[c for c in cols if c != order_col]).withColumn(order_col, F.lit(None).cast(
+            fresh.schema[order_col].dataType))
+    both = (old.withColumn("_from_batch", F.lit(0))
             .unionByName(fresh.select(*cols).withColumn("_from_batch", F.lit(1))))
-    return first_per_key(both, list(keys), [F.col("_from_batch").desc()]).drop("_from_batch")
+    order = [F.col(order_col).desc_nulls_last(), F.col("_from_batch").desc()] if ordered \
+        else [F.col("_from_batch").desc()]
+    return first_per_key(both, list(keys), order).drop("_from_batch")
 
 
 def insert_if_absent(target: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -51,7 +51,7 @@ def feed_rows(spark: SparkSession, root: str, table: str) -> DataFrame:
 
 def contracts_of(rows: DataFrame, synced_at: datetime = DEFAULT_CLOCK) -> DataFrame:
     """One row per key, the latest arrival winning, stamped with the sync time."""
-    return upsert(empty_contracts(rows.sparkSession), rows, synced_at)
+    return contract_columns(upsert(empty_contracts(rows.sparkSession), rows, synced_at))
 
 
 def empty_contracts(spark: SparkSession) -> DataFrame:
@@ -93,7 +93,7 @@ def sync_feed(spark: SparkSession, root: str, table: str, warehouse: Warehouse,
     if absent; only the feed's own source partition gets a new version.
     """
     feed = FEEDS[table]
-    warehouse.write_part("rejects", table, feed_rejects(spark, root, table))
+    warehouse.append_part("rejects", table, feed_rejects(spark, root, table))
     return merge_batch(warehouse, feed.source, feed_rows(spark, root, table), synced_at)
 
 
@@ -103,7 +103,7 @@ def merge_batch(warehouse: Warehouse, source: str, rows: DataFrame,
 
     The source code is registered if absent.  Returns the source's new rows.
     """
-    merged = upsert(warehouse.read_source(source), rows, synced_at)
+    merged = upsert(warehouse.read_source(source, with_order=True), rows, synced_at)
     warehouse.register_source(source)
     return warehouse.write_source(merged, source)
 

@@ -127,9 +127,24 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(os.path.join(self._dir(table), f"version={vs[-1]}"))
 
-    def read_source(self, source: str) -> DataFrame:
-        """The newest complete version of one source's contracts."""
-        return self.read("contracts").where(F.col("source") == source)
+    def read_source(self, source: str, with_order: bool = False) -> DataFrame:
+        """The newest complete version of one source's contracts.
+
+        With ``with_order`` the stored merge-order column is included (as the
+        files hold it); the table's readers never see it.
+        """
+        if not with_order:
+            return self.read("contracts").where(F.col("source") == source)
+        vs = self._versions(self._dir("contracts", source))
+        if not vs:
+            return self.spark.createDataFrame([], TABLE_SCHEMAS["contracts"])
+        path = os.path.join(self._dir("contracts", source), f"version={vs[-1]}")
+        return self.spark.read.parquet(path).withColumn("source", F.lit(source))
+
+    def append_part(self, table: str, part: str, df: DataFrame) -> DataFrame:
+        """A new version of one partition holding its current rows plus ``df``'s."""
+        current = self.read(table).where(F.col(PARTITIONED[table]) == part)
+        return self.write_part(table, part, current.unionByName(df.select(*current.columns)))
 
     # -- writing ----------------------------------------------------------
     def write(self, table: str, df: DataFrame) -> DataFrame:
