@@ -48,6 +48,22 @@ def load_registry(spark: SparkSession, rows: DataFrame, localities: DataFrame,
     return assets, operators
 
 
+def upsert_assets(warehouse: Warehouse, rows: DataFrame, localities: DataFrame) -> DataFrame:
+    """Insert or update the batch's assets on their natural key and write the new table.
+
+    A batch row updates ``ca`` and ``metadata`` of the asset with its natural
+    key, else it is inserted; within the batch the greatest sheet row wins.
+    Ids hash the natural key, so no existing id changes and no lookup of ids
+    is needed.
+    """
+    services = registry.services_to_assets(rows, localities)
+    return warehouse.write("assets", registry.upsert_assets(warehouse.read("assets"), services))
+
+
+def asset_rows(assets: DataFrame) -> DataFrame:
+    return assets.select(F.col("id").alias("asset_id"), "asset_type", "locality_id", "ca", "metadata")
+
+
 def load_counts(rows: DataFrame, localities: DataFrame) -> DataFrame:
     """Rows loaded and rows skipped (a commune with no locality)."""
     kept = registry.link_communes(rows, localities).select("sheet_row").withColumn("_kept", F.lit(True))
@@ -84,3 +100,18 @@ def water_supply_view(spark: SparkSession, root: str) -> DataFrame:
 
 def ensure_default_assets(spark: SparkSession, root: str) -> DataFrame:
     return registry.default_assets(read_table(spark, root, "localities"))
+
+
+def create_warehouse(spark: SparkSession, root: str, location: str | None = None) -> DataFrame:
+    """Create every warehouse table empty and typed, seed the shared code lists, and
+    load the product-code labels, localities and company tables from ``root``.
+
+    Returns one row per table with its column and row counts.
+    """
+    wh = Warehouse(spark, location or scratch(spark, "warehouse"))
+    wh.create()
+    wh.seed("ref_cpv_codes", read_table(spark, root, "cpv_labels"))
+    for table, source in (("localities", "localities"), ("companies", "firms"),
+                          ("companies_groups", "firm_groups"), ("companies_groups_memberships", "group_members")):
+        wh.seed(table, read_table(spark, root, source), key="id")
+    return wh.summary()

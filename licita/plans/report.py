@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from licita.operators import market, ted
 from licita.sources.sinks import read_awards_csv, write_awards_csv
+from licita.plans.workspace import scratch
 from licita.sources.tables import read_table
 
 
@@ -120,6 +121,12 @@ def export_award_list(spark: SparkSession, root: str, out_dir: str) -> DataFrame
     return read_awards_csv(spark, path)
 
 
+def award_list_csv(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The ranked award list written as one CSV file (into a new run folder unless
+    ``out_dir`` is given), read back from the file."""
+    return export_award_list(spark, root, out_dir or os.path.join(scratch(spark, "awards-csv"), "awards"))
+
+
 def run_report(spark: SparkSession, root: str, out_dir: str) -> dict[str, DataFrame]:
     """The whole report: the assessed notices are persisted once and every output derives from them."""
     assessed = assess(spark, root).persist()

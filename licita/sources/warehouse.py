@@ -176,6 +176,22 @@ class Warehouse:
             out[table] = self.write(table, self.spark.createDataFrame(rows, schema))
         return out
 
+    def seed(self, table: str, rows: DataFrame, key: str = "code") -> DataFrame:
+        """Add ``rows`` to a code list, keeping every existing row (existing codes win)."""
+        current = self.read(table)
+        new = rows.select(*current.columns).dropDuplicates([key]).join(current.select(key), key, "left_anti")
+        return self.write(table, current.unionByName(new))
+
+    def summary(self) -> DataFrame:
+        """One row per table: its name, column count and row count."""
+        parts = [self.read(t).groupBy().agg(F.count(F.lit(1)).alias("rows"))
+                 .select(F.lit(t).alias("table_name"), F.lit(len(s.split(", "))).alias("columns"), "rows")
+                 for t, s in TABLE_SCHEMAS.items()]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
     def register_source(self, code: str) -> DataFrame:
         """Add a source code to ``ref_source`` if absent (existing rows win)."""
         current = self.read("ref_source")
