@@ -71,7 +71,8 @@ def _obj_or_absent(v: Column) -> Column:
     return v.isNull() | (J.vtype(v) == "VOID") | J.is_object(v)
 
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _root_steps(df: DataFrame, i: int) -> DataFrame:
@@ -100,10 +101,10 @@ def _root_steps(df: DataFrame, i: int) -> DataFrame:
                      F.try_variant_get(comp, "$", "array<variant>"),
                      lambda e: F.when(J.is_object(e), _truthy_text(_get(e, "$.classPrincipale"))))))
     head = F.array_compact(F.concat(F.array(_truthy_text(_get(cpv, "$.objetPrincipal.classPrincipale"))),
-                                    F.coalesce(comp_list, _EMPTY)))
+                                    F.coalesce(comp_list, _empty())))
     lot_cpv = _get(lot, "$.CPV")
     df = df.withColumns({
-        f"_head{i}": F.when(J.is_object(cpv), head).otherwise(_EMPTY),
+        f"_head{i}": F.when(J.is_object(cpv), head).otherwise(_empty()),
         f"_lotobj{i}": J.is_object(lot),
         f"_lotp{i}": F.when(J.is_object(lot) & J.is_object(lot_cpv),
                             _truthy_text(_get(lot_cpv, "$.objetPrincipal.classPrincipale"))),

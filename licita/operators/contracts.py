@@ -63,11 +63,11 @@ CONTRACTS_DDL = ", ".join(f"{k} {v}" for k, v in CONTRACT_COLUMNS.items())
 
 # Column defaults of the table.
 DEFAULTS = {
-    "lot_number": F.lit("0"),
-    "is_concession": F.lit(False),
-    "estimated_value_currency": F.lit("EUR"),
-    "base_budget_currency": F.lit("EUR"),
-    "award_value_currency": F.lit("EUR"),
+    "lot_number": "0",
+    "is_concession": False,
+    "estimated_value_currency": "EUR",
+    "base_budget_currency": "EUR",
+    "award_value_currency": "EUR",
 }
 
 # Longest allowed text per key or reference column.
@@ -92,9 +92,9 @@ def conform(df: DataFrame, source: str, country: str, extra: Sequence[str] = (AR
         elif name in have:
             c = F.col(name)
             if name in DEFAULTS:
-                c = F.coalesce(c, DEFAULTS[name])
+                c = F.coalesce(c, F.lit(DEFAULTS[name]))
         elif name in DEFAULTS:
-            c = DEFAULTS[name]
+            c = F.lit(DEFAULTS[name])
         else:
             c = F.lit(None)
         cols.append(c.cast(dtype).alias(name))

@@ -91,6 +91,18 @@ def group_share_by_country(spark: SparkSession, root: str) -> DataFrame:
     return companies.group_share_by_country(unified_contracts(spark, root), firms, members, groups)
 
 
+# Reference statement (DuckDB dialect) of the equal shares of joint-venture parties.
+VENTURE_SHARES_SQL = r"""
+WITH ventures AS (
+    SELECT id, string_split(CASE WHEN starts_with(name, 'UTE ') THEN substr(name, 5) ELSE name END, ' - ') AS parties
+    FROM firms
+    WHERE strpos(name, ' - ') > 0
+)
+SELECT id AS firm_id, CAST(pos AS INTEGER) AS pos, trim(party) AS party,
+       CAST(round(100.0 / len(parties), 2) AS DECIMAL(5, 2)) AS share
+FROM ventures, unnest(parties) WITH ORDINALITY AS t(party, pos)
+"""
+
 def venture_shares(spark: SparkSession, root: str) -> DataFrame:
     return companies.venture_shares(read_table(spark, root, "firms"))
 

@@ -255,6 +255,65 @@ def extract_boamp_details(spark: SparkSession, root: str) -> DataFrame:
         "d.nuts_code")
 
 
+# Reference statements (DuckDB dialect, the landed tables as views under their
+# own names) that state what some of the jobs below return; the tests compare
+# each job with its statement.
+CURRENT_DECP_VERSIONS_SQL = r"""
+SELECT uid, datePublicationDonnees, montant
+FROM decp_awards
+WHERE donneesActuelles
+"""
+
+DECP_AWARDS_NOTIFIED_IN_2024_SQL = r"""
+SELECT uid, dateNotification
+FROM decp_awards
+WHERE dateNotification >= DATE '2024-01-01' AND dateNotification <= DATE '2024-12-31'
+"""
+
+BOAMP_KEPT_NATURES_SQL = r"""
+SELECT idweb, nature
+FROM boamp_notices
+WHERE nature IN ('APPEL_OFFRE', 'ATTRIBUTION', 'ANNULATION', 'PRE-INFORMATION')
+"""
+
+BASE_BIDDER_COUNTS_SQL = r"""
+SELECT idcontrato, sheet_year,
+       CAST(NULLIF(len(list_filter(string_split(regexp_replace(concorrentes, '\r\n?', chr(10), 'g'), chr(10)),
+                                   lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g') <> '')), 0) AS INTEGER) AS num_offers
+FROM base_contracts
+"""
+
+BASE_CPV_LISTS_SQL = r"""
+SELECT idcontrato, sheet_year,
+       coalesce(list_filter(list_transform(string_split(regexp_replace(CPV, '\r\n?', chr(10), 'g'), chr(10)),
+                                           lambda x: regexp_extract(x, '^\s*(\S+)', 1)),
+                            lambda t: regexp_matches(t, '^[0-9]')), []) AS cpv_codes
+FROM base_contracts
+"""
+
+BASE_PARTY_LISTS_SQL = r"""
+WITH lines AS (
+    SELECT idcontrato, sheet_year, i, line
+    FROM base_contracts,
+         unnest(string_split(regexp_replace(adjudicatarios, '\r\n?', chr(10), 'g'), chr(10))) WITH ORDINALITY AS t(line, i)
+    WHERE regexp_replace(line, '^\s+|\s+$', '', 'g') <> ''
+), parts AS (
+    SELECT idcontrato, sheet_year, i,
+           CASE WHEN strpos(line, ' - ') > 0
+                THEN regexp_replace(substr(line, 1, strpos(line, ' - ') - 1), '^\s+|\s+$', '', 'g') END AS party_id,
+           regexp_replace(CASE WHEN strpos(line, ' - ') > 0 THEN substr(line, strpos(line, ' - ') + 3) ELSE line END,
+                          '^\s+|\s+$', '', 'g') AS party_name
+    FROM lines
+), joined AS (
+    SELECT idcontrato, sheet_year,
+           string_agg(party_name, ' | ' ORDER BY i) AS awardee,
+           string_agg(CASE WHEN party_id NOT IN ('', '-') THEN party_id END, ' | ' ORDER BY i) AS awardee_id
+    FROM parts GROUP BY idcontrato, sheet_year
+)
+SELECT b.idcontrato, b.sheet_year, j.awardee, j.awardee_id
+FROM base_contracts b LEFT JOIN joined j USING (idcontrato, sheet_year)
+"""
+
 def current_decp_versions(spark: SparkSession, root: str) -> DataFrame:
     return decp.current_versions(read_table(spark, root, "decp_awards")).select(
         "uid", "datePublicationDonnees", "montant")

@@ -42,6 +42,19 @@ def archive_month(archive: Column) -> Column:
     return F.regexp_extract(archive, ARCHIVE_MONTH, 1)
 
 
+# Reference statement (DuckDB dialect) of the job below with its default range.
+LANDING_PERIODS_2024_03_15_TO_06_02_SQL = r"""
+WITH months AS (
+    SELECT archive, regexp_extract(archive, '_(\d{6})_[^_]*$', 1) AS month FROM place_entries
+)
+SELECT archive, month, count(*) AS entries
+FROM months
+WHERE month <> ''
+  AND strptime(month || '01', '%Y%m%d')::DATE <= DATE '2024-06-02'
+  AND last_day(strptime(month || '01', '%Y%m%d')::DATE) >= DATE '2024-03-15'
+GROUP BY archive, month
+"""
+
 def select_landing_periods(spark: SparkSession, root: str, start: str = "2024-03-15",
                            end: str = "2024-06-02") -> DataFrame:
     """The monthly archives of the Spanish platform feed that cover [start, end], end inclusive.

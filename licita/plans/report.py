@@ -79,6 +79,28 @@ def classify_water_sector(spark: SparkSession, root: str) -> DataFrame:
             .select("notice_id", F.col("s.primary_cpv").alias("primary_cpv"), F.col("s.category").alias("category")))
 
 
+# Reference statement (DuckDB dialect) of the water search families each notice
+# matches through any of its product codes.
+TED_CPV_FAMILIES_SQL = r"""
+WITH codes AS (
+    SELECT DISTINCT publication_number AS notice_id, cpv
+    FROM ted_notices, unnest(classification_cpv) AS t(cpv)
+)
+SELECT DISTINCT notice_id, family FROM (
+    SELECT notice_id, 'supply' AS family FROM codes
+    WHERE cpv LIKE '6511%' OR cpv LIKE '6510%' OR cpv LIKE '6513%' OR cpv LIKE '4111%' OR cpv LIKE '4110%'
+    UNION ALL
+    SELECT notice_id, 'sewage' FROM codes WHERE substr(cpv, 1, 4) BETWEEN '9040' AND '9048'
+    UNION ALL
+    SELECT notice_id, 'pipelines' FROM codes
+    WHERE cpv IN ('45231300', '45231110') OR cpv LIKE '4523213%' OR substr(cpv, 1, 7) BETWEEN '4523240' AND '4523245'
+    UNION ALL
+    SELECT notice_id, 'plants' FROM codes WHERE cpv LIKE '45252%' OR cpv = '42912350'
+    UNION ALL
+    SELECT notice_id, 'irrigation' FROM codes WHERE cpv LIKE '4523212%'
+)
+"""
+
 def ted_cpv_families(spark: SparkSession, root: str) -> DataFrame:
     return ted.family_matches(_notices(spark, root))
 

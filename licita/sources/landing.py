@@ -141,8 +141,7 @@ def read_json_pages(spark: SparkSession, path: str, record_schema: str | StructT
     wrapped = F.from_json(F.col("value"), StructType([StructField(m, ArrayType(schema)) for m in members]))
     starts_array = F.regexp_like(F.col("value"), F.lit(r"^\s*\["))
     records = F.when(starts_array, as_array).otherwise(F.coalesce(*[wrapped[m] for m in members]))
-    pages = spark.read.option("wholetext", "true").text(path).withColumn(
-        "page_file", F.col("_metadata.file_path"))
+    pages = spark.read.text(path, wholetext=True).withColumn("page_file", F.col("_metadata.file_path"))
     return (pages.select("page_file", F.posexplode(records).alias("_i", "record"))
             .select("page_file", (F.col("_i") + 1).alias("record_in_page"), "record.*"))
 
