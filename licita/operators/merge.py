@@ -26,17 +26,21 @@ def upsert(target: DataFrame, batch: DataFrame, synced_at: datetime | str,
            columns: Sequence[str] = tuple(CONTRACT_COLUMNS)) -> DataFrame:
     """Insert new keys; on a match the winning row replaces every column, nulls included.
 
-    The batch's latest row per key (greatest ``order_col``) is stamped with
-    ``synced_at``.  When the target carries ``order_col`` too (the warehouse
-    stores it beside each row), a batch row replaces the target row only if
-    it is not older, so batches can arrive in any order, or twice, and the
-    result is that of one load of everything; a re-delivered row wins its
-    tie and changes only the sync time.  A target without ``order_col``
-    always yields to the batch.  Nothing is deleted.  One shuffle on the key.
+    Batch rows are stamped with ``synced_at``; per key the batch's latest row
+    (greatest ``order_col``) is its candidate.  When the target carries
+    ``order_col`` too (the warehouse stores it beside each row), a batch row
+    replaces the target row only if it is not older, so batches can arrive in
+    any order, or twice, and the result is that of one load of everything; a
+    re-delivered row wins its tie and changes only the sync time.  A target
+    without ``order_col`` always yields to the batch.  Nothing is deleted.
+
+    Target and batch are unioned and one ``row_number() = 1`` per key picks
+    the winner: one shuffle on the key, with a partial per-key limit before
+    it, so a hot key moves one row per map task.
     """
     stamp = F.lit(synced_at).cast("timestamp_ntz") if not isinstance(synced_at, datetime) \
         else F.lit(synced_at.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-    fresh = latest_per_key(batch, keys, order_col).withColumn("last_synced_at", stamp)
+    fresh = batch.withColumn("last_synced_at", stamp)
     cols = [c for c in columns if c != order_col] + [order_col]
     ordered = order_col in target.columns
     old = target.select(*cols) if ordered else \
@@ -45,7 +49,7 @@ def upsert(target: DataFrame, batch: DataFrame, synced_at: datetime | str,
     both = (old.withColumn("_from_batch", F.lit(0))
             .unionByName(fresh.select(*cols).withColumn("_from_batch", F.lit(1))))
     order = [F.col(order_col).desc_nulls_last(), F.col("_from_batch").desc()] if ordered \
-        else [F.col("_from_batch").desc()]
+        else [F.col("_from_batch").desc(), F.col(order_col).desc_nulls_last()]
     return first_per_key(both, list(keys), order).drop("_from_batch")
 
 

@@ -110,7 +110,6 @@ def merge_batch(warehouse: Warehouse, source: str, rows: DataFrame,
 
 def _sync_query(spark: SparkSession, root: str, table: str, columns: list[str]) -> DataFrame:
     wh = Warehouse(spark, scratch(spark, f"sync-{table}"))
-    wh.create()
     return sync_feed(spark, root, table, wh).select(*columns)
 
 
@@ -144,7 +143,6 @@ def sync_base_contracts(spark: SparkSession, root: str) -> DataFrame:
 def unify_contract_sources(spark: SparkSession, root: str) -> DataFrame:
     """Load all five feeds into one warehouse and report its size per source."""
     wh = Warehouse(spark, scratch(spark, "unify"))
-    wh.create()
     for table in FEEDS:
         sync_feed(spark, root, table, wh)
     return source_summary(wh.read("contracts"), wh.read("rejects"))

@@ -82,7 +82,6 @@ def load_sispea_registry(spark: SparkSession, root: str) -> DataFrame:
 def registry_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     rows, localities = _inputs(spark, root)
     wh = Warehouse(spark, scratch(spark, "registry"))
-    wh.create()
     return load_registry(spark, rows, localities, wh)
 
 

@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Jobs build wide expression trees in Python; recording the Python call site of
+    # every function call costs several extra JVM round trips per call.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

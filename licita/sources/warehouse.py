@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +104,12 @@ class Warehouse:
 
     # -- reading ----------------------------------------------------------
     def read(self, table: str) -> DataFrame:
-        """The newest complete version of a table; an empty typed table if none."""
+        """The newest complete version of a table.
+
+        A table never written reads as its seed rows (code lists) or empty, so
+        a job needs no ``create`` before it reads or merges; ``create`` only
+        makes the folders exist for other readers.
+        """
         schema = TABLE_SCHEMAS[table]
         if table in PARTITIONED:
             pcol = PARTITIONED[table]
@@ -124,7 +130,7 @@ class Warehouse:
             return out
         vs = self._versions(self._dir(table))
         if not vs:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame(SEEDS.get(table, []), schema)
         return self.spark.read.schema(schema).parquet(os.path.join(self._dir(table), f"version={vs[-1]}"))
 
     def read_source(self, source: str, with_order: bool = False) -> DataFrame:
@@ -165,16 +171,21 @@ class Warehouse:
         """Write a new version of one source's contracts only; other sources are untouched."""
         return self.write_part("contracts", source, df)
 
-    def create(self) -> dict[str, DataFrame]:
-        """Create every table empty, then seed the code lists (existing seeds win)."""
-        out = {}
-        for table, schema in TABLE_SCHEMAS.items():
-            if table in PARTITIONED or self._versions(self._dir(table)):
-                out[table] = self.read(table)
-                continue
-            rows = SEEDS.get(table, [])
-            out[table] = self.write(table, self.spark.createDataFrame(rows, schema))
-        return out
+    def create(self, threads: int = 8) -> dict[str, DataFrame]:
+        """Create every table empty, then seed the code lists (existing tables are kept).
+
+        The tables are independent small writes, so they are submitted from a
+        few driver threads at once and Spark runs the jobs side by side.
+        """
+        missing = [t for t in TABLE_SCHEMAS if t not in PARTITIONED and not self._versions(self._dir(t))]
+
+        def make(table: str) -> None:
+            rows = self.spark.createDataFrame(SEEDS.get(table, []), TABLE_SCHEMAS[table])
+            rows.coalesce(1).write.mode("errorifexists").parquet(os.path.join(self._dir(table), "version=1"))
+
+        with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+            list(pool.map(make, missing))
+        return {table: self.read(table) for table in TABLE_SCHEMAS}
 
     def seed(self, table: str, rows: DataFrame, key: str = "code") -> DataFrame:
         """Add ``rows`` to a code list, keeping every existing row (existing codes win)."""
