@@ -61,14 +61,13 @@ def scalar_or_list(c: Column | str, sep: str) -> Column:
             .when(~is_object(v) & (vtype(v) != "VOID"), as_string(v)))
 
 
-def pick_language(c: Column | str, preference: Sequence[str]) -> Column:
-    """Display text of a language map {code: text or [texts]}.
+def language_map(c: Column | str) -> Column:
+    """A language map's JSON text as an ordered map of code to value; invalid text gives null."""
+    return F.from_json(col(c), "map<string,variant>")
 
-    The first preferred key present wins, else the first key in document
-    order.  A list is joined by '; '.  Null, invalid JSON, a non-object or an
-    empty object gives ''.
-    """
-    m = F.from_json(col(c), "map<string,variant>")
+
+def pick_language_in(m: Column, preference: Sequence[str]) -> Column:
+    """Display text of an already parsed language map (see ``pick_language``)."""
     keys = F.map_keys(m)
     chosen = F.coalesce(*[F.when(F.array_contains(keys, k), F.lit(k)) for k in preference],
                         F.get(keys, 0))
@@ -76,3 +75,14 @@ def pick_language(c: Column | str, preference: Sequence[str]) -> Column:
     text = (F.when(is_array(val), F.array_join(F.try_variant_get(val, "$", "array<string>"), "; "))
             .otherwise(as_string(val)))
     return F.coalesce(text, F.lit(""))
+
+
+def pick_language(c: Column | str, preference: Sequence[str]) -> Column:
+    """Display text of a language map {code: text or [texts]}.
+
+    The first preferred key present wins, else the first key in document
+    order.  A list is joined by '; '.  Null, invalid JSON, a non-object or an
+    empty object gives ''.  A caller needing several things from one map
+    parses it once with ``language_map`` and uses ``pick_language_in``.
+    """
+    return pick_language_in(language_map(c), preference)

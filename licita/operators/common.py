@@ -55,6 +55,19 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
             .drop("_pid", "_local", "_offset"))
 
 
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """The same rows, as a boundary that filters are not pushed below.
+
+    Catalyst pushes a filter below a projection by writing the projected
+    expressions into the filter, so a filter on an expensive derived column
+    (a parsed JSON value, a classification) evaluates it again, and nested
+    projections multiply the copies.  Here each row passes through a one-row
+    generator: filters on its output stay above it, and the expressions are
+    evaluated once, in the projection below.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Hint a broadcast only after checking the table's row count against ``max_rows``.
 

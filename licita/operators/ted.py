@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from licita import rules
 from licita.functions import jsonish as J
 from licita.functions.text import MONEY, lookup, python_float, round_money
-from licita.operators.common import first_per_key
+from licita.operators.common import evaluated_once, first_per_key
 
 # ---------------------------------------------------------------------------
 # Deduplication
@@ -41,14 +41,42 @@ def dedupe_notices(ted: DataFrame, with_families: bool = False) -> DataFrame:
 # Flattening and language picking
 # ---------------------------------------------------------------------------
 
+# Each JSON text a notice carries is parsed once into a column of its own; the
+# later steps read those columns.  A parse written into every expression that
+# needs it would be repeated per use (hundreds of times per row), because
+# Catalyst keeps an expensive expression where it is written.
+VALUE_FIELDS = {"_tv": "total_value", "_rv": "result_value_notice", "_lv": "estimated_value_lot",
+                "_tvc": "total_value_cur", "_rvc": "result_value_cur_notice", "_lvc": "estimated_value_cur_lot"}
+LANGUAGE_FIELDS = {"_buyer_m": "buyer_name", "_winner_m": "winner_name", "_title_m": "contract_title",
+                   "_lot_m": "title_lot"}
+
+
+def parse_json_fields(df: DataFrame) -> DataFrame:
+    """Add the parsed amount, currency and language-map columns (once)."""
+    if "_tv" in df.columns:
+        return df
+    return df.withColumns({**{k: J.variant(v) for k, v in VALUE_FIELDS.items()},
+                           **{k: J.language_map(v) for k, v in LANGUAGE_FIELDS.items()}})
+
+
+def _texts(preference: Sequence[str]) -> dict[str, Column]:
+    title = J.pick_language_in(F.col("_title_m"), preference)
+    return {
+        "buyer": J.pick_language_in(F.col("_buyer_m"), preference),
+        "awardees": J.pick_language_in(F.col("_winner_m"), preference),
+        "title": F.when(title != "", title).otherwise(J.pick_language_in(F.col("_lot_m"), preference)),
+    }
+
+
 
 def pick_languages(df: DataFrame, preference: Sequence[str] = rules.LANGUAGE_PREFERENCE) -> DataFrame:
     """Display text of the four language-map fields."""
-    return df.withColumns({
-        "buyer": J.pick_language("buyer_name", preference),
-        "winners": J.pick_language("winner_name", preference),
-        "contract_title_text": J.pick_language("contract_title", preference),
-        "lot_title_text": J.pick_language("title_lot", preference),
+    parsed = parse_json_fields(df)
+    return parsed.withColumns({
+        "buyer": J.pick_language_in(F.col("_buyer_m"), preference),
+        "winners": J.pick_language_in(F.col("_winner_m"), preference),
+        "contract_title_text": J.pick_language_in(F.col("_title_m"), preference),
+        "lot_title_text": J.pick_language_in(F.col("_lot_m"), preference),
     })
 
 
@@ -57,16 +85,16 @@ def flatten_notices(first: DataFrame, preference: Sequence[str] = rules.LANGUAGE
 
     Notices without any CPV are dropped.
     """
-    title = J.pick_language("contract_title", preference)
-    return (first.where(F.size("classification_cpv") > 0)
+    texts = _texts(preference)
+    return (parse_json_fields(first.where(F.size("classification_cpv") > 0))
             .select(
                 F.col("publication_number").alias("notice_id"),
                 "notice_type",
                 F.array_distinct("classification_cpv").alias("cpvs"),
                 F.coalesce(F.get("buyer_country", 0), F.lit("")).alias("country"),
-                J.pick_language("buyer_name", preference).alias("buyer"),
-                J.pick_language("winner_name", preference).alias("awardees"),
-                F.when(title != "", title).otherwise(J.pick_language("title_lot", preference)).alias("title"),
+                texts["buyer"].alias("buyer"),
+                texts["awardees"].alias("awardees"),
+                texts["title"].alias("title"),
             ))
 
 
@@ -105,9 +133,8 @@ def _lot_sum(v: Column) -> Column:
     return F.when(J.is_array(v), F.when(~bad, total)).otherwise(_number(v))
 
 
-def _currency(c: Column | str) -> Column:
-    """A currency given as a string or a list (first element); absent gives 'EUR'."""
-    v = J.variant(c)
+def _currency(v: Column) -> Column:
+    """A parsed currency given as a string or a list (first element); absent gives 'EUR'."""
     picked = (F.when(J.is_string(v), J.as_string(v))
               .when(J.is_array(v), F.try_variant_get(v, "$[0]", "string")))
     return F.when(picked.isNull() | (picked == ""), F.lit("EUR")).otherwise(picked)
@@ -121,19 +148,25 @@ def resolve_values(first: DataFrame) -> DataFrame:
     []; the first other one is chosen even when it is '0', negative or junk.
     ``amount`` is null unless the chosen value parses and is > 0.
     """
-    tv, rv, lv = J.variant("total_value"), J.variant("result_value_notice"), J.variant("estimated_value_lot")
-    amount = (F.when(~_falsy(tv), _scalar_amount(tv))
-              .when(~_falsy(rv), _scalar_amount(rv))
-              .when(~_falsy(lv), _lot_sum(lv)))
-    currency = (F.when(~_falsy(tv), _currency("total_value_cur"))
-                .when(~_falsy(rv), _currency("result_value_cur_notice"))
-                .when(~_falsy(lv), _currency("estimated_value_cur_lot")))
-    usable = F.when(amount > 0, amount)
-    return first.withColumns({
-        "amount_raw": usable,
-        "amount": round_money(usable),
-        "currency": F.when(usable.isNotNull(), currency),
-    })
+    parsed = parse_json_fields(first)
+    tv, rv, lv = F.col("_tv"), F.col("_rv"), F.col("_lv")
+    chosen = (F.when(~_falsy(tv), F.lit(1)).when(~_falsy(rv), F.lit(2)).when(~_falsy(lv), F.lit(3)))
+    picked = parsed.withColumn("_pick", chosen)
+    amount = (F.when(F.col("_pick") == 1, _scalar_amount(tv))
+              .when(F.col("_pick") == 2, _scalar_amount(rv))
+              .when(F.col("_pick") == 3, _lot_sum(lv)))
+    currency = (F.when(F.col("_pick") == 1, _currency(F.col("_tvc")))
+                .when(F.col("_pick") == 2, _currency(F.col("_rvc")))
+                .when(F.col("_pick") == 3, _currency(F.col("_lvc"))))
+    usable = F.when(F.col("_any_amount") > 0, F.col("_any_amount"))
+    resolved = (picked.withColumns({"_any_amount": amount, "_any_currency": currency})
+                .withColumn("amount_raw", usable)
+                .withColumns({
+                    "amount": round_money(F.col("amount_raw")),
+                    "currency": F.when(F.col("amount_raw").isNotNull(), F.col("_any_currency")),
+                })
+                .drop("_pick", "_any_amount", "_any_currency"))
+    return evaluated_once(resolved)
 
 
 # ---------------------------------------------------------------------------
@@ -200,35 +233,38 @@ def assess_notices(ted: DataFrame, rates: Mapping[str, float] = rules.EUR_RATES,
                    preference: Sequence[str] = rules.LANGUAGE_PREFERENCE) -> DataFrame:
     """Every distinct notice with its report fields and the first failing reason.
 
-    One shuffle (the deduplication); everything after is a projection.
+    One shuffle (the deduplication); everything after is projections, each
+    computing a column once for the steps after it.
     """
     first = resolve_values(dedupe_notices(ted))
-    cpvs = F.array_distinct("classification_cpv")
-    title = J.pick_language("contract_title", preference)
-    fp = F.coalesce(is_false_positive(F.get(cpvs, 0), prefixes), F.lit(False))
-    sector = classify_sector(cpvs, sectors, prefixes)
-    value_eur = to_eur(F.col("amount"), F.col("currency"), rates)
-    reason = (F.when((F.size(cpvs) == 0) | F.col("amount").isNull(), F.lit(AUDIT_REASONS[0]))
-              .when(fp, F.lit(AUDIT_REASONS[1]))
-              .when(sector.isNull(), F.lit(AUDIT_REASONS[2]))
-              .when(value_eur.isNull(), F.lit(AUDIT_REASONS[3]))
+    staged = (first.withColumn("_cpvs", F.array_distinct("classification_cpv"))
+              .withColumns({
+                  "_sector": classify_sector(F.col("_cpvs"), sectors, prefixes),
+                  "_fp": F.coalesce(is_false_positive(F.get("_cpvs", 0), prefixes), F.lit(False)),
+                  "_value_eur": to_eur(F.col("amount"), F.col("currency"), rates),
+              }))
+    reason = (F.when((F.size("_cpvs") == 0) | F.col("amount").isNull(), F.lit(AUDIT_REASONS[0]))
+              .when(F.col("_fp"), F.lit(AUDIT_REASONS[1]))
+              .when(F.col("_sector").isNull(), F.lit(AUDIT_REASONS[2]))
+              .when(F.col("_value_eur").isNull(), F.lit(AUDIT_REASONS[3]))
               .otherwise(F.lit(AUDIT_REASONS[4])))
-    return first.select(
+    texts = _texts(preference)
+    return evaluated_once(staged.select(
         F.col("publication_number").alias("notice_id"),
         "arrival", "notice_type",
         F.coalesce(F.get("buyer_country", 0), F.lit("")).alias("country"),
-        J.pick_language("buyer_name", preference).alias("buyer"),
-        J.pick_language("winner_name", preference).alias("awardees"),
-        F.when(title != "", title).otherwise(J.pick_language("title_lot", preference)).alias("title"),
-        sector["primary_cpv"].alias("primary_cpv"),
-        F.array_join(F.slice(cpvs, 1, 5), ";").alias("all_cpvs"),
-        sector["category"].alias("category"),
-        lookup(sector_labels(sectors), sector["category"]).alias("category_label"),
+        texts["buyer"].alias("buyer"),
+        texts["awardees"].alias("awardees"),
+        texts["title"].alias("title"),
+        F.col("_sector.primary_cpv").alias("primary_cpv"),
+        F.array_join(F.slice("_cpvs", 1, 5), ";").alias("all_cpvs"),
+        F.col("_sector.category").alias("category"),
+        lookup(sector_labels(sectors), F.col("_sector.category")).alias("category_label"),
         F.col("amount").alias("original_value"),
         F.col("currency").alias("original_currency"),
-        value_eur.alias("value_eur"),
+        F.col("_value_eur").alias("value_eur"),
         reason.alias("reason"),
-    )
+    ))
 
 
 REPORT_COLUMNS = ("notice_id", "country", "buyer", "awardees", "title", "primary_cpv", "all_cpvs",
