@@ -51,12 +51,18 @@ LANGUAGE_FIELDS = {"_buyer_m": "buyer_name", "_winner_m": "winner_name", "_title
                    "_lot_m": "title_lot"}
 
 
-def parse_json_fields(df: DataFrame) -> DataFrame:
-    """Add the parsed amount, currency and language-map columns (once)."""
+def parse_value_fields(df: DataFrame) -> DataFrame:
+    """Add the parsed amount and currency columns (once)."""
     if "_tv" in df.columns:
         return df
-    return df.withColumns({**{k: J.variant(v) for k, v in VALUE_FIELDS.items()},
-                           **{k: J.language_map(v) for k, v in LANGUAGE_FIELDS.items()}})
+    return df.withColumns({k: J.variant(v) for k, v in VALUE_FIELDS.items()})
+
+
+def parse_language_fields(df: DataFrame) -> DataFrame:
+    """Add the parsed language-map columns (once)."""
+    if "_buyer_m" in df.columns:
+        return df
+    return df.withColumns({k: J.language_map(v) for k, v in LANGUAGE_FIELDS.items()})
 
 
 def _texts(preference: Sequence[str]) -> dict[str, Column]:
@@ -71,7 +77,7 @@ def _texts(preference: Sequence[str]) -> dict[str, Column]:
 
 def pick_languages(df: DataFrame, preference: Sequence[str] = rules.LANGUAGE_PREFERENCE) -> DataFrame:
     """Display text of the four language-map fields."""
-    parsed = parse_json_fields(df)
+    parsed = parse_language_fields(df)
     return parsed.withColumns({
         "buyer": J.pick_language_in(F.col("_buyer_m"), preference),
         "winners": J.pick_language_in(F.col("_winner_m"), preference),
@@ -86,7 +92,7 @@ def flatten_notices(first: DataFrame, preference: Sequence[str] = rules.LANGUAGE
     Notices without any CPV are dropped.
     """
     texts = _texts(preference)
-    return (parse_json_fields(first.where(F.size("classification_cpv") > 0))
+    return (parse_language_fields(first.where(F.size("classification_cpv") > 0))
             .select(
                 F.col("publication_number").alias("notice_id"),
                 "notice_type",
@@ -148,7 +154,7 @@ def resolve_values(first: DataFrame) -> DataFrame:
     []; the first other one is chosen even when it is '0', negative or junk.
     ``amount`` is null unless the chosen value parses and is > 0.
     """
-    parsed = parse_json_fields(first)
+    parsed = parse_value_fields(first)
     tv, rv, lv = F.col("_tv"), F.col("_rv"), F.col("_lv")
     chosen = (F.when(~_falsy(tv), F.lit(1)).when(~_falsy(rv), F.lit(2)).when(~_falsy(lv), F.lit(3)))
     picked = parsed.withColumn("_pick", chosen)
@@ -236,7 +242,7 @@ def assess_notices(ted: DataFrame, rates: Mapping[str, float] = rules.EUR_RATES,
     One shuffle (the deduplication); everything after is projections, each
     computing a column once for the steps after it.
     """
-    first = resolve_values(dedupe_notices(ted))
+    first = parse_language_fields(resolve_values(dedupe_notices(ted)))
     staged = (first.withColumn("_cpvs", F.array_distinct("classification_cpv"))
               .withColumns({
                   "_sector": classify_sector(F.col("_cpvs"), sectors, prefixes),
