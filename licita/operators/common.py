@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from licita.session import checkpoint_root
+
 KEY = ("source", "source_id", "lot_number")
 
 
@@ -31,7 +33,13 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     numbers its rows locally, and a table with one row per partition (its row
     count) gives each partition its offset.  That table's size is bounded by
     the partition count, so it is broadcast.
+
+    The input is first written to the checkpoint folder: the range
+    partitioner's sampling pass, the numbering and the offsets all read it,
+    and without the cut each would recompute the input's whole lineage.
     """
+    checkpoint_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     ranged = (df.repartitionByRange(*([partitions] if partitions else []), *order)
               .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id()))
