@@ -76,13 +76,23 @@ def evaluated_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Hint a broadcast only after checking the table's row count against ``max_rows``.
+def planned_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a DataFrame (file sizes for scans); no job runs."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    Used for dimension tables (code lists, localities, firms).  Above the
-    bound the plain DataFrame is returned and Spark plans a shuffle join,
-    with adaptive execution still free to switch at run time.
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 256 * 1024 * 1024) -> DataFrame:
+    """Hint a broadcast only for a table proven small: the planner's size estimate
+    within ``max_bytes`` and a row count (stopped at ``max_rows`` + 1) within ``max_rows``.
+
+    Used for dimension tables (code lists, localities, firms).  Above either
+    bound the plain DataFrame is returned and Spark plans a shuffle join, with
+    adaptive execution still free to switch at run time.  Tables derived from
+    the facts are joined plainly instead, so adaptive execution decides from
+    their measured size without an extra pass.
     """
+    if planned_bytes(df) > max_bytes:
+        return df
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
