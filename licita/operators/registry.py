@@ -118,14 +118,19 @@ def services_to_assets(rows: DataFrame, localities: DataFrame) -> DataFrame:
     return first_per_key(keyed, ["asset_id"], [F.col("sheet_row").desc()])
 
 
+# The sheet row an asset's fields were last taken from, stored beside each asset so
+# that a later batch replaces them only with a newer row (see ``upsert_assets``).
+ORDER = "_sheet_row"
+
+
 def assets_table(services: DataFrame) -> DataFrame:
-    """Asset rows in the registry's column layout."""
+    """Asset rows in the registry's column layout, plus the sheet row they came from."""
     return services.select(
         F.col("asset_id").alias("id"), "locality_id", "asset_type", F.col("entity_name").alias("name"),
         F.lit(None).cast("string").alias("owner"), F.lit(None).cast("string").alias("owner_link"),
         "ca", F.lit(None).cast("string").alias("ca_link"), F.lit(None).cast("decimal(10,7)").alias("latitude"),
         F.lit(None).cast("decimal(10,7)").alias("longitude"), F.lit(None).cast("string").alias("notes"),
-        "metadata")
+        "metadata", F.col("sheet_row").alias(ORDER))
 
 
 def operators_table(services: DataFrame) -> DataFrame:
@@ -139,15 +144,21 @@ def operators_table(services: DataFrame) -> DataFrame:
 def upsert_assets(assets: DataFrame, batch_services: DataFrame) -> DataFrame:
     """A batch asset updates ``ca`` and ``metadata`` of the asset with its id, else is inserted.
 
-    One full outer join on the id; other columns of an existing asset are kept.
+    When the stored assets carry the sheet row their fields came from, a batch
+    row replaces them only if it is not older, so loading the extract in
+    parts, in any order, gives the table a load of the whole extract gives.
+    Other columns of an existing asset are kept.  One full outer join on the id.
     """
-    old = assets.select(*ASSET_COLUMNS).withColumn("_old", F.lit(True))
+    ordered = ORDER in assets.columns
+    old = (assets.select(*ASSET_COLUMNS, ORDER) if ordered
+           else assets.select(*ASSET_COLUMNS).withColumn(ORDER, F.lit(None).cast("int"))).withColumn("_old", F.lit(True))
     new = assets_table(batch_services).withColumn("_new", F.lit(True))
     j = old.alias("a").join(new.alias("b"), "id", "full")
+    take_new = F.col("b._new") & (F.col(f"a.{ORDER}").isNull() | (F.col(f"b.{ORDER}") >= F.col(f"a.{ORDER}")))
     cols = [F.col("id")]
-    for c in ASSET_COLUMNS[1:]:
-        if c in ("ca", "metadata"):
-            cols.append(F.when(F.col("b._new"), F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c))
+    for c in (*ASSET_COLUMNS[1:], ORDER):
+        if c in ("ca", "metadata", ORDER):
+            cols.append(F.when(take_new, F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c))
         else:
             cols.append(F.when(F.col("a._old"), F.col(f"a.{c}")).otherwise(F.col(f"b.{c}")).alias(c))
     return j.select(*cols)

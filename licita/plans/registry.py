@@ -40,7 +40,8 @@ def load_registry(spark: SparkSession, rows: DataFrame, localities: DataFrame,
     keeps every id and replaces each asset's single operator row.
     """
     services = registry.services_to_assets(rows, localities).persist()
-    assets = warehouse.write("assets", registry.upsert_assets(warehouse.read("assets"), services))
+    current = warehouse.read_with("assets", registry.ORDER)
+    assets = warehouse.write("assets", registry.upsert_assets(current, services))
     operators = warehouse.write("assets_operators",
                                 registry.upsert_operators(warehouse.read("assets_operators"),
                                                           registry.operators_table(services)))
@@ -52,12 +53,15 @@ def upsert_assets(warehouse: Warehouse, rows: DataFrame, localities: DataFrame)
     """Insert or update the batch's assets on their natural key and write the new table.
 
     A batch row updates ``ca`` and ``metadata`` of the asset with its natural
-    key, else it is inserted; within the batch the greatest sheet row wins.
+    key unless the stored ones came from a later sheet row, else it is
+    inserted; within the batch the greatest sheet row wins, so the result is
+    that of one load of the whole extract.
     Ids hash the natural key, so no existing id changes and no lookup of ids
     is needed.
     """
     services = registry.services_to_assets(rows, localities)
-    return warehouse.write("assets", registry.upsert_assets(warehouse.read("assets"), services))
+    current = warehouse.read_with("assets", registry.ORDER)
+    return warehouse.write("assets", registry.upsert_assets(current, services))
 
 
 def asset_rows(assets: DataFrame) -> DataFrame:

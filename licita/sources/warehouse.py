@@ -133,6 +133,18 @@ class Warehouse:
             return self.spark.createDataFrame(SEEDS.get(table, []), schema)
         return self.spark.read.schema(schema).parquet(os.path.join(self._dir(table), f"version={vs[-1]}"))
 
+    def read_with(self, table: str, *extra: str) -> DataFrame:
+        """The newest version of an unpartitioned table with stored columns beyond its
+        declared ones (such as a merge-order column); null where an older file lacks them."""
+        base = self.read(table)
+        vs = self._versions(self._dir(table))
+        if not vs:
+            return base.select("*", *[F.lit(None).alias(c) for c in extra])
+        path = os.path.join(self._dir(table), f"version={vs[-1]}")
+        stored = self.spark.read.parquet(path)
+        return stored.select(*base.columns, *[F.col(c) if c in stored.columns else F.lit(None).alias(c)
+                                               for c in extra])
+
     def read_source(self, source: str, with_order: bool = False) -> DataFrame:
         """The newest complete version of one source's contracts.
 
