@@ -115,6 +115,11 @@ def scan_base_sheets(spark: SparkSession, sheets: Sequence[str]) -> DataFrame:
     return landing.read_sheet_by_name(spark, sheets, dict(_columns(SCHEMAS["base_contracts"])))
 
 
+def scan_base_workbooks(spark: SparkSession, workbooks: str) -> DataFrame:
+    """Portuguese yearly contract workbooks (.xlsx), read by header name."""
+    return landing.read_xlsx_by_name(spark, workbooks, dict(_columns(SCHEMAS["base_contracts"])))
+
+
 def scan_sispea_sheet(spark: SparkSession, sheet: str, layout: str) -> DataFrame:
     """One layout of the French water-service extract, read by position after the header."""
     cols = [("sheet_row", "int"), *[(c, "string") for c in SISPEA_POSITIONS[layout]]]

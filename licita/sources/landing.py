@@ -14,10 +14,12 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from xml.parsers import expat
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from licita.operators.common import broadcast_if_small
+
 MEMBER_SCHEMA = ("archive string, member string, compressed_bytes bigint, bytes bigint, "
                  "reject_reason string")
 MEMBER_TEXT_SCHEMA = "archive string, member string, text string, reject_reason string"
@@ -190,3 +192,120 @@ def read_sheet_by_position(spark: SparkSession, path: str, columns: Sequence[tup
     text_schema = ", ".join(f"`_c{i}` string" for i in range(len(columns)))
     raw = spark.read.options(**CSV_SHEET_OPTIONS).option("enforceSchema", "true").schema(text_schema).csv(path)
     return raw.select(*[F.col(f"_c{i}").try_cast(dtype).alias(name) for i, (name, dtype) in enumerate(columns)])
+
+
+# --- Excel workbooks (.xlsx) -------------------------------------------------
+# A workbook is a ZIP of XML parts.  Python only unzips and cuts each part into
+# chunks at element boundaries (no parsing); cells, shared strings and rows are
+# then taken apart with Spark's own regular-expression and join operators.
+
+XLSX_PART_SCHEMA = "workbook string, part string, first_index long, text string"
+_CHUNK = 2000
+
+
+def _xlsx_parts(sheet_part: str) -> Callable[[Iterable[pd.DataFrame]], Iterable[pd.DataFrame]]:
+    def cut(text: str, closing: str) -> list[tuple[int, str]]:
+        pieces = text.split(closing)
+        out, index = [], 0
+        for i in range(0, len(pieces), _CHUNK):
+            group = pieces[i:i + _CHUNK]
+            out.append((index, closing.join(group) + closing))
+            index += len(group)
+        return out
+
+    def read(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        for b in batches:
+            rows = []
+            for path, content in zip(b["path"], b["content"]):
+                book = _name(path)
+                try:
+                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                        names = set(zf.namelist())
+                        if "xl/sharedStrings.xml" in names:
+                            text = zf.read("xl/sharedStrings.xml").decode("utf-8")
+                            rows += [(book, "strings", i, t) for i, t in cut(text, "</si>")]
+                        text = zf.read(sheet_part).decode("utf-8")
+                        rows += [(book, "sheet", i, t) for i, t in cut(text, "</row>")]
+                except (zipfile.BadZipFile, KeyError, OSError, EOFError) as exc:
+                    rows.append((book, "reject", 0, f"unreadable workbook: {type(exc).__name__}"))
+            yield pd.DataFrame(rows, columns=["workbook", "part", "first_index", "text"])
+    return read
+
+
+def _xml_text(c: Column) -> Column:
+    """XML character references of text nodes undone (ampersand last)."""
+    for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&#10;", "\n"),
+                         ("&#13;", "\r"), ("&#9;", "\t"), ("&amp;", "&")):
+        c = F.replace(c, F.lit(entity), F.lit(char))
+    return c
+
+
+def _column_number(letters: Column) -> Column:
+    """Spreadsheet column letters to a 1-based number (A=1, Z=26, AA=27)."""
+    return F.aggregate(F.split(letters, ""), F.lit(0),
+                       lambda acc, ch: acc * 26 + F.ascii(ch) - 64)
+
+
+def xlsx_cells(spark: SparkSession, path: str, sheet_part: str = "xl/worksheets/sheet1.xml") -> DataFrame:
+    """One row per filled cell of one sheet of every workbook under ``path``:
+    (workbook, row, col, value), values as the text Excel stores (shared
+    strings resolved, numbers and serial dates as written)."""
+    books = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
+             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    parts = books.mapInPandas(_xlsx_parts(sheet_part), XLSX_PART_SCHEMA)
+    strings = (parts.where(F.col("part") == "strings")
+               .select("workbook", "first_index",
+                       F.posexplode(F.regexp_extract_all("text", F.lit(r"(?s)<si>(.*?)</si>"), 1)).alias("_i", "si"))
+               .select("workbook", (F.col("first_index") + F.col("_i")).alias("idx"),
+                       _xml_text(F.array_join(F.regexp_extract_all("si", F.lit(r"(?s)<t(?:\s[^>]*)?>(.*?)</t>"), 1),
+                                              "")).alias("shared")))
+    cells = (parts.where(F.col("part") == "sheet")
+             .select("workbook", F.explode(F.regexp_extract_all("text", F.lit(r"(?s)<c\b[^>]*?(?:/>|>.*?</c>)"), 0))
+                     .alias("cell"))
+             .select("workbook",
+                     F.regexp_extract("cell", r'\br="[A-Z]+(\d+)"', 1).cast("int").alias("row"),
+                     _column_number(F.regexp_extract("cell", r'\br="([A-Z]+)\d+"', 1)).alias("col"),
+                     F.regexp_extract("cell", r'\bt="([^"]*)"', 1).alias("t"),
+                     F.regexp_extract("cell", r"(?s)<v>(.*?)</v>", 1).alias("v"),
+                     F.array_join(F.regexp_extract_all("cell", F.lit(r"(?s)<t(?:\s[^>]*)?>(.*?)</t>"), 1), "")
+                     .alias("inline")))
+    shared_idx = F.when(F.col("t") == "s", F.col("v").try_cast("long"))
+    resolved = (cells.withColumn("idx", shared_idx)
+                .join(strings, ["workbook", "idx"], "left")
+                .select("workbook", "row", "col",
+                        F.when(F.col("t") == "s", F.col("shared"))
+                        .when(F.col("t") == "inlineStr", _xml_text(F.col("inline")))
+                        .when(F.col("v") != "", _xml_text(F.col("v"))).alias("value")))
+    return resolved.where(F.col("value").isNotNull())
+
+
+def read_xlsx_by_name(spark: SparkSession, path: str, columns: Mapping[str, str],
+                      sheet_part: str = "xl/worksheets/sheet1.xml") -> DataFrame:
+    """Rows of one sheet of every workbook under ``path``, columns found by the
+    header in the sheet's first row (each workbook its own), matched without
+    regard to case; cells cast to ``columns``' types, a bad cell null.
+
+    Cells are gathered per row (a row holds one cell per column, so the group
+    is bounded by the sheet's width), and each workbook's header is one small
+    row joined back by workbook.
+    """
+    cells = xlsx_cells(spark, path, sheet_part)
+    rows = (cells.groupBy("workbook", "row")
+            .agg(F.map_from_entries(F.collect_list(F.struct("col", "value"))).alias("cells")))
+    first = rows.groupBy("workbook").agg(F.min("row").alias("row"))
+    header = (rows.join(first, ["workbook", "row"])
+              .select("workbook", F.map_from_entries(F.transform(
+                  F.map_entries("cells"), lambda e: F.struct(F.lower(F.trim(e["value"])), e["key"])))
+                  .alias("header"), F.col("row").alias("header_row")))
+    # One header row per workbook: broadcast after a size check, so the rows of a
+    # large workbook are not gathered on the workbook key.
+    body = rows.join(broadcast_if_small(header, 1_000_000), "workbook").where(F.col("row") > F.col("header_row"))
+    def typed(cell: Column, dtype: str) -> Column:
+        # Excel keeps every number as a double, so a whole number may read '30.0'.
+        if dtype in ("tinyint", "smallint", "int", "integer", "bigint", "long"):
+            return cell.try_cast("decimal(38,10)").try_cast(dtype)
+        return cell.try_cast(dtype)
+
+    out = [typed(F.try_element_at("cells", F.try_element_at("header", F.lit(name.lower()))), dtype).alias(name)
+           for name, dtype in columns.items()]
+    return body.select(*out)

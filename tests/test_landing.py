@@ -82,3 +82,40 @@ def test_sheets_by_name_and_by_position(spark, tmp_dir):
         fh.write("Col A,Col B\n5,e\n6,\n")
     pos = landing.read_sheet_by_position(spark, c, [("n", "int"), ("s", "string")]).collect()
     assert sorted(tuple(r) for r in pos) == [(5, "e"), (6, None)]
+
+
+def _workbook(path, shared, rows):
+    """Write a minimal workbook: ``rows`` are lists of (ref, type, raw) cells."""
+    sst = "".join(f"<si><t xml:space=\"preserve\">{s}</t></si>" for s in shared)
+    sheet_rows = []
+    for n, cells in rows:
+        cs = []
+        for ref, t, raw in cells:
+            if t == "inlineStr":
+                cs.append(f'<c r="{ref}" t="inlineStr"><is><t>{raw}</t></is></c>')
+            elif t:
+                cs.append(f'<c r="{ref}" s="1" t="{t}"><v>{raw}</v></c>')
+            else:
+                cs.append(f'<c r="{ref}"><v>{raw}</v></c>')
+        sheet_rows.append(f'<row r="{n}">{"".join(cs)}</row>')
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("xl/sharedStrings.xml", f'<?xml version="1.0"?><sst count="{len(shared)}">{sst}</sst>')
+        zf.writestr("xl/worksheets/sheet1.xml",
+                    f'<?xml version="1.0"?><worksheet><sheetData>{"".join(sheet_rows)}</sheetData></worksheet>')
+
+
+def test_xlsx_rows_by_header_name(spark, tmp_dir):
+    # Made-up workbooks: the second lists its columns in another order and skips a cell.
+    _workbook(os.path.join(tmp_dir, "2023.xlsx"), ["Id", "Name", "Price", "Alfa &amp; Beta", " padded "],
+              [(1, [("A1", "s", 0), ("B1", "s", 1), ("C1", "s", 2)]),
+               (2, [("A2", "", 1), ("B2", "s", 3), ("C2", "", 10.5)]),
+               (3, [("A3", "", 2), ("B3", "s", 4), ("C3", "str", "n/a")])])
+    _workbook(os.path.join(tmp_dir, "2024.xlsx"), ["price", "ID", "NAME"],
+              [(1, [("A1", "s", 0), ("B1", "s", 1), ("AA1", "s", 2)]),
+               (2, [("A2", "", 7), ("B2", "", 3), ("AA2", "inlineStr", "x &lt; y")]),
+               (3, [("B3", "", 4)])])
+    with open(os.path.join(tmp_dir, "broken.xlsx"), "wb") as fh:
+        fh.write(b"not a workbook")  # made-up corrupt file
+    got = landing.read_xlsx_by_name(spark, tmp_dir, {"id": "bigint", "name": "string", "price": "double"})
+    assert sorted(tuple(r) for r in got.collect()) == [
+        (1, "Alfa & Beta", 10.5), (2, " padded ", None), (3, "x < y", 7.0), (4, None, None)]
