@@ -14,3 +14,16 @@ to open ZIP archives.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send the package's executor-side Python (ZIP reading, row numbering) with the
+    tasks themselves, so executors need not have the package installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
