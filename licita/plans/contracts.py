@@ -8,6 +8,7 @@ warehouse and write a new version of that source's partition only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from collections.abc import Callable
 from datetime import datetime
@@ -141,10 +142,18 @@ def sync_base_contracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unify_contract_sources(spark: SparkSession, root: str) -> DataFrame:
-    """Load all five feeds into one warehouse and report its size per source."""
+    """Load all five feeds into one warehouse and report its size per source.
+
+    Each feed writes only its own source partition of ``contracts`` and its own
+    partition of ``rejects``, so once the source codes are registered the five
+    loads are independent and are submitted from parallel driver threads; Spark
+    schedules their jobs side by side.
+    """
     wh = Warehouse(spark, scratch(spark, "unify"))
-    for table in FEEDS:
-        sync_feed(spark, root, table, wh)
+    for feed in FEEDS.values():
+        wh.register_source(feed.source)
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        list(pool.map(lambda table: sync_feed(spark, root, table, wh), FEEDS))
     return source_summary(wh.read("contracts"), wh.read("rejects"))
 
 
