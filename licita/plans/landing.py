@@ -124,3 +124,28 @@ def scan_sispea_sheet(spark: SparkSession, sheet: str, layout: str) -> DataFrame
     """One layout of the French water-service extract, read by position after the header."""
     cols = [("sheet_row", "int"), *[(c, "string") for c in SISPEA_POSITIONS[layout]]]
     return landing.read_sheet_by_position(spark, sheet, cols).withColumn("layout", F.lit(layout))
+
+
+def landing_periods(spark: SparkSession, start: str, end: str, unit: str = "month") -> DataFrame:
+    """The periods a sync of [start, end] (both inclusive) has to fetch or read.
+
+    ``month`` and ``year``: the calendar periods overlapping the range.
+    ``week``: 7-day chunks counted from ``start``, the last one clipped to
+    ``end``.  Rows: (period_start, period_end), both inclusive.  The rows are
+    generated in the JVM with ``sequence``; their number is the range's length
+    in periods, not the data's size.
+    """
+    s, e = F.lit(start).cast("date"), F.lit(end).cast("date")
+    one = spark.range(1)
+    if unit == "week":
+        starts = F.sequence(s, e, F.expr("INTERVAL 7 DAYS"))
+        return (one.select(F.explode(starts).alias("period_start"))
+                .select("period_start", F.least(F.date_add("period_start", 6), e).alias("period_end")))
+    if unit in ("month", "year"):
+        first = F.trunc(s, unit)
+        step = F.expr("INTERVAL 1 MONTH") if unit == "month" else F.expr("INTERVAL 1 YEAR")
+        starts = F.sequence(first, F.trunc(e, unit), step)
+        last = F.last_day if unit == "month" else (lambda c: F.date_add(F.add_months(c, 12), -1))
+        return (one.select(F.explode(starts).alias("period_start"))
+                .select("period_start", last(F.col("period_start")).alias("period_end")))
+    raise ValueError(f"unknown period unit: {unit}")

@@ -119,3 +119,30 @@ def test_xlsx_rows_by_header_name(spark, tmp_dir):
     got = landing.read_xlsx_by_name(spark, tmp_dir, {"id": "bigint", "name": "string", "price": "double"})
     assert sorted(tuple(r) for r in got.collect()) == [
         (1, "Alfa & Beta", 10.5), (2, " padded ", None), (3, "x < y", 7.0), (4, None, None)]
+
+
+def test_landing_periods_against_a_calendar_walk(spark):
+    import datetime as dt
+
+    def walk(start, end, unit):
+        out, d = [], start
+        if unit == "week":
+            while d <= end:
+                out.append((d, min(d + dt.timedelta(days=6), end)))
+                d += dt.timedelta(days=7)
+            return out
+        d = d.replace(day=1) if unit == "month" else d.replace(month=1, day=1)
+        while d <= end:
+            if unit == "month":
+                nxt = (d.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+            else:
+                nxt = d.replace(year=d.year + 1)
+            out.append((d, nxt - dt.timedelta(days=1)))
+            d = nxt
+        return out
+
+    for start, end in (("2024-01-31", "2024-03-01"), ("2023-12-30", "2025-01-02"), ("2024-02-29", "2024-02-29")):
+        a, b = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+        for unit in ("week", "month", "year"):
+            got = [tuple(r) for r in jobs.landing_periods(spark, start, end, unit).orderBy("period_start").collect()]
+            assert got == walk(a, b, unit), (start, end, unit)
