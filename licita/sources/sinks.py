@@ -16,9 +16,11 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": "",
 }
+# A null is written as an empty field and an empty string as '""', so both come
+# back as they were; reading takes no cell text as a null marker (NUL never occurs).
+CSV_WRITE_OPTIONS = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 AWARDS_CSV_SCHEMA = (
     "notice_id string, country string, buyer string, awardees string, title string, primary_cpv string, "
@@ -31,11 +33,14 @@ def write_awards_csv(ranked: DataFrame, out_dir: str, order_by: str, columns: Se
     """Write ``columns`` of ``ranked`` in ``order_by`` order as one CSV file with a header.
 
     One file means one writing task; the award list is a report (one row per
-    water award notice), not a fact table.  Values keep their leading and
-    trailing spaces, and quotes inside values are doubled.  Returns the file's path.
+    water award notice), not a fact table.  The rows reach that task through a
+    shuffle, so everything before the write (assessment, ranking) keeps its
+    parallelism; a ``coalesce(1)`` would run all of it in the one task.  Values
+    keep their leading and trailing spaces, and quotes inside values are
+    doubled.  Returns the file's path.
     """
-    (ranked.coalesce(1).sortWithinPartitions(order_by).select(*columns)
-     .write.mode("overwrite").options(**CSV_OPTIONS).csv(out_dir))
+    (ranked.repartition(1).sortWithinPartitions(order_by).select(*columns)
+     .write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(out_dir))
     if "://" in out_dir:
         return out_dir
     parts = sorted(glob.glob(os.path.join(out_dir, "part-*.csv")))
@@ -43,7 +48,7 @@ def write_awards_csv(ranked: DataFrame, out_dir: str, order_by: str, columns: Se
 
 
 def read_awards_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(AWARDS_CSV_SCHEMA).options(**CSV_OPTIONS).option("multiLine", "true")
+    return (spark.read.schema(AWARDS_CSV_SCHEMA).options(**CSV_READ_OPTIONS).option("multiLine", "true")
             .csv(path))
 
 
