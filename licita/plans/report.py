@@ -33,6 +33,39 @@ def water_market_report(spark: SparkSession, root: str) -> DataFrame:
     return ted.report_rows(assess(spark, root))
 
 
+# Reference statements (DuckDB dialect) of the deduplicated notices and of the
+# false-positive mark on each notice's first product code.
+DEDUPED_TED_NOTICES_SQL = r"""
+WITH kept AS (
+    SELECT * FROM ted_notices WHERE trim(publication_number) <> ''
+), firsts AS (
+    SELECT publication_number, arrival, notice_type,
+           row_number() OVER (PARTITION BY publication_number ORDER BY arrival) AS rn
+    FROM kept
+), families AS (
+    SELECT publication_number, list_sort(list_distinct(list(query_family))) AS families
+    FROM kept GROUP BY publication_number
+)
+SELECT f.publication_number, f.arrival, f.notice_type, m.families
+FROM firsts f JOIN families m USING (publication_number)
+WHERE f.rn = 1
+"""
+
+TED_FALSE_POSITIVES_SQL = r"""
+WITH firsts AS (
+    SELECT publication_number, classification_cpv,
+           row_number() OVER (PARTITION BY publication_number ORDER BY arrival) AS rn
+    FROM ted_notices WHERE trim(publication_number) <> ''
+)
+SELECT publication_number AS notice_id, classification_cpv[1] AS first_cpv,
+       len([p FOR p IN ['45232140', '45232141', '45251250', '09323000', '50721000', '45233', '45234',
+                        '45221', '34632', '45213', '45215', '45223', '45112', '45212', '44622', '71321']
+            IF starts_with(classification_cpv[1], p)]) > 0 AS false_positive
+FROM firsts
+WHERE rn = 1 AND len(classification_cpv) > 0
+"""
+
+
 def dedupe_ted_notices(spark: SparkSession, root: str) -> DataFrame:
     return (ted.dedupe_notices(_notices(spark, root), with_families=True)
             .select("publication_number", "arrival", "notice_type", "families"))

@@ -19,6 +19,8 @@ CASES = [
     (contracts.split_base_parties, contracts.BASE_PARTY_LISTS_SQL, ["base_contracts"]),
     (landing.select_landing_periods, landing.LANDING_PERIODS_2024_03_15_TO_06_02_SQL, ["place_entries"]),
     (report.ted_cpv_families, report.TED_CPV_FAMILIES_SQL, ["ted_notices"]),
+    (report.dedupe_ted_notices, report.DEDUPED_TED_NOTICES_SQL, ["ted_notices"]),
+    (report.drop_ted_false_positives, report.TED_FALSE_POSITIVES_SQL, ["ted_notices"]),
     (analytics.venture_shares, analytics.VENTURE_SHARES_SQL, ["firms"]),
 ]
 
