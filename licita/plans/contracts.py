@@ -283,6 +283,46 @@ FROM boamp_notices
 WHERE nature IN ('APPEL_OFFRE', 'ATTRIBUTION', 'ANNULATION', 'PRE-INFORMATION')
 """
 
+REJECT_COUNTS_SQL = r"""
+WITH checked AS (
+    SELECT 'place_entries' AS feed,
+           CASE WHEN coalesce(regexp_replace(folder_id, '^\s+|\s+$', '', 'g'), '') = '' THEN 'missing folder_id'
+                ELSE 'kept' END AS reason
+    FROM place_entries
+    UNION ALL
+    SELECT 'gencat_records',
+           CASE WHEN coalesce(regexp_replace(codi_expedient, '^\s+|\s+$', '', 'g'), '') = '' THEN 'missing codi_expedient'
+                WHEN coalesce(regexp_replace(codi_organ, '^\s+|\s+$', '', 'g'), '') = '' THEN 'missing codi_organ'
+                ELSE 'kept' END
+    FROM gencat_records
+    UNION ALL
+    SELECT 'boamp_notices',
+           CASE WHEN coalesce(regexp_replace(idweb, '^\s+|\s+$', '', 'g'), '') = '' THEN 'missing idweb' ELSE 'kept' END
+    FROM boamp_notices
+    UNION ALL
+    SELECT 'decp_awards',
+           CASE WHEN coalesce(regexp_replace(uid, '^\s+|\s+$', '', 'g'), '') = '' THEN 'missing uid' ELSE 'kept' END
+    FROM decp_awards
+    UNION ALL
+    SELECT 'base_contracts', CASE WHEN idcontrato IS NULL THEN 'missing idcontrato' ELSE 'kept' END
+    FROM base_contracts
+)
+SELECT feed, reason, count(*) AS rows FROM checked GROUP BY feed, reason
+"""
+
+BOAMP_PROCEDURE_TYPES_SQL = r"""
+SELECT DISTINCT idweb, procedure_libelle,
+       CASE WHEN strpos(lower(procedure_libelle), 'ouvert') > 0 THEN 'open'
+            WHEN strpos(lower(procedure_libelle), 'restreint') > 0 THEN 'restricted'
+            WHEN strpos(lower(procedure_libelle), 'négocié') > 0 OR strpos(lower(procedure_libelle), 'negocie') > 0
+                THEN 'neg-w-call'
+            WHEN strpos(lower(procedure_libelle), 'dialogue') > 0 THEN 'comp-dial'
+            WHEN strpos(lower(procedure_libelle), 'adapté') > 0 OR strpos(lower(procedure_libelle), 'adapte') > 0
+                THEN 'open'
+       END AS procedure_type
+FROM boamp_notices
+"""
+
 BASE_BIDDER_COUNTS_SQL = r"""
 SELECT idcontrato, sheet_year,
        CAST(NULLIF(len(list_filter(string_split(regexp_replace(concorrentes, '\r\n?', chr(10), 'g'), chr(10)),

@@ -14,6 +14,9 @@ CASES = [
     (contracts.current_decp_versions, contracts.CURRENT_DECP_VERSIONS_SQL, ["decp_awards"]),
     (contracts.window_decp_awards, contracts.DECP_AWARDS_NOTIFIED_IN_2024_SQL, ["decp_awards"]),
     (contracts.boamp_kept_natures, contracts.BOAMP_KEPT_NATURES_SQL, ["boamp_notices"]),
+    (contracts.reject_missing_keys, contracts.REJECT_COUNTS_SQL,
+     ["place_entries", "gencat_records", "boamp_notices", "decp_awards", "base_contracts"]),
+    (contracts.classify_boamp_procedure, contracts.BOAMP_PROCEDURE_TYPES_SQL, ["boamp_notices"]),
     (contracts.count_base_bidders, contracts.BASE_BIDDER_COUNTS_SQL, ["base_contracts"]),
     (contracts.extract_base_cpvs, contracts.BASE_CPV_LISTS_SQL, ["base_contracts"]),
     (contracts.split_base_parties, contracts.BASE_PARTY_LISTS_SQL, ["base_contracts"]),
