@@ -2,41 +2,60 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from licita.llm.storage import stored
 
+# Links that one task can join in some ten MB of memory.
+TASK_LINKS = 1_000_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def join_links(rows: pa.Table) -> pa.Table:
+    """Each node of the links with one node of its component, the same for all its nodes."""
+    nodes, ends = np.unique(np.concatenate([rows.column(c).to_numpy() for c in "ab"]), return_inverse=True)
+    into = list(range(len(nodes)))
+
+    def first(k: int) -> int:
+        while into[k] != k:
+            into[k] = k = into[into[k]]
+        return k
+
+    for a, b in zip(*(part.tolist() for part in np.split(ends, 2))):
+        a, b = first(a), first(b)
+        into[max(a, b)] = min(a, b)
+    return pa.table([nodes, nodes[[first(k) for k in into]]], names=["node", "into"])
+
+
+def _contract(edges: DataFrame, step: int) -> DataFrame:
+    """Each node with the neighbour, itself included, that comes first in a random order."""
+    both = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
+    order = F.struct(F.xxhash64("other", F.lit(step)).alias("order"), F.col("other").alias("node"))
+    own = F.struct(F.xxhash64("node", F.lit(step)).alias("order"), F.col("node").alias("node"))
+    return both.groupBy("node").agg(F.min(order).alias("first")).select("node", F.least("first", own)["node"].alias("into"))
+
+
+def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for each node of ``links`` (``a``, ``b``).
 
-    Each step lets every node join the neighbour, itself included, that comes first in a
-    random order, and keeps only the links between the nodes joined.  At least about half of
-    the groups disappear each time whatever the graph's shape, so a few steps suffice.
+    While there are more than ``task_links`` links, each node joins a neighbour and only the
+    links between the nodes joined remain; every such step removes about half of the nodes,
+    whatever the graph's shape.  The few links left in the end are joined in one task.
     """
     edges = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                    "component-links")
-    labels = None
-    step = 0
-    while not edges.isEmpty():
-        both = edges.select(F.col("a").alias("node"), F.col("b").alias("other")).union(edges.select("b", "a"))
-        order = F.struct(F.xxhash64("other", F.lit(step)).alias("order"), F.col("other").alias("node"))
-        own = F.struct(F.xxhash64("node", F.lit(step)).alias("order"), F.col("node").alias("node"))
-        joined = both.groupBy("node").agg(F.min(order).alias("first")).select("node", F.least("first", own)["node"].alias("into"))
-        joined = stored(joined, "component-steps")
-        if labels is None:
-            labels = joined.select("node", F.col("into").alias("label"))
-        else:
-            labels = labels.join(joined.select(F.col("node").alias("label"), "into"), "label", "left").select(
-                "node", F.coalesce("into", "label").alias("label"))
-        labels = stored(labels, "component-labels")
-        to_a = joined.select(F.col("node").alias("a"), F.col("into").alias("x"))
-        to_b = joined.select(F.col("node").alias("b"), F.col("into").alias("y"))
-        edges = stored(edges.join(to_a, "a").join(to_b, "b").where("x <> y")
+    steps: list[DataFrame] = []
+    while edges.count() > task_links:
+        steps.append(stored(_contract(edges, len(steps)), "component-steps"))
+        ends = [steps[-1].select(F.col("node").alias(c), F.col("into").alias(into)) for c, into in ("ax", "by")]
+        edges = stored(edges.join(ends[0], "a").join(ends[1], "b").where("x <> y")
                        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "component-links")
-        step += 1
-    if labels is None:
-        return links.select(F.col("a").alias("node"), F.col("a").alias("component")).limit(0)
-    smallest = stored(labels.groupBy("label").agg(F.min("node").alias("component")), "component-names")
-    return labels.join(smallest, "label").select("node", "component")
+    labels = edges.groupBy(F.lit(0)).applyInArrow(join_links, "node long, into long")
+    for step in reversed(steps):  # from the last links back to the first
+        last = labels.select(F.col("node").alias("into"), F.col("into").alias("label"))
+        labels = step.join(last, "into", "left").select("node", F.coalesce("label", "into").alias("into"))
+    labels = stored(labels, "component-labels")
+    smallest = labels.groupBy("into").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "into").select("node", "component")

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -97,17 +96,21 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_key binary, registers binary")
 
 
-def confirm(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets overlap by at least ``percent`` of their union."""
+def shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """``id`` and full shingle set of the documents in ``ids`` (``doc_id``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_set(text.as_py(), width).view(np.int64) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInArrow(run, "id long, shingles array<long>"), "shingle-sets")
+    chosen = docs.select("doc_id", "text").hint("merge").join(ids.distinct(), "doc_id", "left_semi")
+    return stored(chosen.mapInArrow(run, "id long, shingles array<long>").dropDuplicates(["id"]), "shingle-sets")
+
+
+def confirm(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full sets overlap by at least ``percent`` of their union."""
+    sets = shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), width)
     shared = F.size(F.array_intersect("x", "y")).cast("long")
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
@@ -132,11 +135,39 @@ def _likely(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFram
     return both.select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(run, "a long, b long")
 
 
-def _remaining(members: DataFrame, threshold: float) -> DataFrame:
-    """Likely pairs between different components within each bucket.
+def joining_links(components: np.ndarray, blocks: np.ndarray, same_block: bool, values: np.ndarray, starts: np.ndarray,
+                  percent: int) -> list[tuple[int, int]]:
+    """Links between members of different components, at most one for each two components joined.
 
-    ``members`` has ``bucket``, ``doc_id``, ``component``, ``n_shingles`` and ``registers``.  Large
-    buckets are cut into blocks, and each task compares two blocks, so no task holds a bucket.
+    ``values`` has the members' shingles one after the other, ``starts`` where each member's
+    begin.  Members of one component are never compared, and links join components at once.
+    """
+    components, links = components.copy(), []
+    _, shingles = np.unique(values, return_inverse=True)
+    sizes = np.diff(np.append(starts, len(values)))
+    marked = np.zeros(len(values), np.int32)
+    for k in range(len(starts) - 1):
+        others = components != components[k]
+        others[:k + 1] = False
+        if not same_block:
+            others &= blocks != blocks[k]
+        if others.any():
+            own = shingles[starts[k]:starts[k] + sizes[k]]
+            marked[own] = 1
+            shared = np.add.reduceat(marked[shingles], starts)
+            marked[own] = 0
+            for other in np.flatnonzero(others & (100 * shared >= percent * (sizes + sizes[k] - shared))):
+                if components[other] != components[k]:
+                    links.append((k, int(other)))
+                    components[components == components[other]] = components[k]
+    return links
+
+
+def link_remaining(members: DataFrame, percent: int) -> DataFrame:
+    """The links (``a``, ``b``) that still join different components within a bucket.
+
+    ``members`` has ``bucket``, ``doc_id``, ``component`` and ``shingles``.  Large buckets are cut into
+    blocks, and each task compares two blocks, so no task holds a whole bucket.
     """
     sizes = stored(members.groupBy("bucket").agg(F.count("*").alias("size")), "bucket-sizes")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
@@ -145,21 +176,14 @@ def _remaining(members: DataFrame, threshold: float) -> DataFrame:
              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")}))
 
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        registers = np.frombuffer(b"".join(rows["registers"]), np.uint8).reshape(-1, REGISTERS)
-        ids, components, sizes, own = (rows[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "own"))
-        found = []
-        for k in range(len(rows) - 1):
-            rest = k + 1 + np.flatnonzero((components[k + 1:] != components[k])
-                                          & ((own[k + 1:] != own[k]) | (key[1] == key[2]))
-                                          & (np.minimum(sizes[k + 1:], sizes[k]) >= threshold * np.maximum(sizes[k + 1:], sizes[k]) - 1e-9))
-            if len(rest):
-                near = rest[likely_similar(np.broadcast_to(registers[k], (len(rest), REGISTERS)), registers[rest],
-                                           np.full(len(rest), sizes[k]), sizes[rest], threshold)]
-                found.append(np.stack([np.minimum(ids[k], ids[near]), np.maximum(ids[k], ids[near])], 1))
-        return pd.DataFrame(np.concatenate([np.empty((0, 2), np.int64), *found]), columns=["a", "b"])
+    def compare(rows: pa.Table) -> pa.Table:
+        sets = rows.column("shingles").combine_chunks()
+        lengths = sets.value_lengths().to_numpy()
+        ids, components, own, low, high = (rows.column(c).to_numpy() for c in ("doc_id", "component", "own", "low", "high"))
+        links = joining_links(components, own, low[0] == high[0], sets.flatten().to_numpy(), np.cumsum(lengths) - lengths, percent)
+        return pa.table([pa.array((ids[pair[k]] for pair in links), pa.int64()) for k in range(2)], names=["a", "b"])
 
-    return dealt.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long").distinct()
+    return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -192,8 +216,9 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         "bucket", "doc_id", component)
     mixed = stored(open_members.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
                    .where("x <> y").select("bucket"), "mixed-buckets")
-    rest = _remaining(open_members.join(mixed, "bucket").join(classes.drop("set_key"), "doc_id"), threshold)
-    more = confirm(docs, stored(rest, "remaining-pairs"), width, percent)
+    rest = stored(open_members.join(mixed, "bucket"), "open-members")
+    sets = shingle_sets(docs, rest.select("doc_id"), width).withColumnRenamed("id", "doc_id")
+    more = link_remaining(rest.join(sets, "doc_id"), percent)
     components = stored(connected_components(links.union(stored(more, "more-links"))), "components")
 
     named = stored(classes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
