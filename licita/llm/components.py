@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,9 +15,10 @@ from licita.llm.storage import stored
 TASK_LINKS = 1_000_000
 
 
-def join_links(rows: pa.Table) -> pa.Table:
+def join_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each node of the links with one node of its component, the same for all its nodes."""
-    nodes, ends = np.unique(np.concatenate([rows.column(c).to_numpy() for c in "ab"]), return_inverse=True)
+    columns = [np.concatenate(c) for c in zip(*([c.to_numpy() for c in batch.columns] for batch in batches))]
+    nodes, ends = np.unique(np.concatenate([*columns, np.empty(0, np.int64)]).astype(np.int64), return_inverse=True)
     into = list(range(len(nodes)))
 
     def first(k: int) -> int:
@@ -26,7 +29,8 @@ def join_links(rows: pa.Table) -> pa.Table:
     for a, b in zip(*(part.tolist() for part in np.split(ends, 2))):
         a, b = first(a), first(b)
         into[max(a, b)] = min(a, b)
-    return pa.table([nodes, nodes[[first(k) for k in into]]], names=["node", "into"])
+    joined = nodes[np.array([first(k) for k in into], np.int64)]
+    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(joined)], ["node", "into"])
 
 
 def _contract(edges: DataFrame, step: int) -> DataFrame:
@@ -52,7 +56,7 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
         ends = [steps[-1].select(F.col("node").alias(c), F.col("into").alias(into)) for c, into in ("ax", "by")]
         edges = stored(edges.join(ends[0], "a").join(ends[1], "b").where("x <> y")
                        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "component-links")
-    labels = edges.groupBy(F.lit(0)).applyInArrow(join_links, "node long, into long")
+    labels = edges.repartition(1).mapInArrow(join_links, "node long, into long")
     for step in reversed(steps):  # from the last links back to the first
         last = labels.select(F.col("node").alias("into"), F.col("into").alias("label"))
         labels = step.join(last, "into", "left").select("node", F.coalesce("label", "into").alias("into"))
