@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from licita.functions.text import strip_ws
-from licita.operators.common import broadcast_if_small, rank_within
+from licita import rules
+from licita.functions.text import lookup, strip_ws
+from licita.operators.common import rank_within
 from licita.operators.contracts import KEY
 
 SUM_TYPE = "decimal(38,2)"
@@ -38,9 +39,18 @@ def tagged_value_by_country(contracts: DataFrame, tags: DataFrame, tag: str = "w
             .agg(F.count(F.lit(1)).alias("contracts"), F.sum("award_value").cast(SUM_TYPE).alias("award_total")))
 
 
+def label_contracts(contracts: DataFrame) -> DataFrame:
+    """Each contract with the readable labels of its coded columns; a null or unlisted code has none."""
+    lists = {"status": rules.STATUSES, "contract_nature": rules.CONTRACT_NATURES, "procedure_type": rules.PROCEDURE_TYPES,
+             "authority_type": rules.AUTHORITY_TYPES, "notice_type": rules.NOTICE_TYPES}
+    names = {"contract_nature": "nature_label", "procedure_type": "procedure_label"}
+    return contracts.select(*KEY, "status", *[lookup(labels, code).alias(names.get(code, f"{code}_label"))
+                                              for code, labels in lists.items()])
+
+
 def label_codes(contracts: DataFrame, cpv_labels: DataFrame) -> DataFrame:
     """One row per contract key and CPV position with the code's description (on 8 characters)."""
     exploded = contracts.select(*KEY, F.posexplode("cpv_codes").alias("pos", "code"))
-    labels = broadcast_if_small(cpv_labels.select(F.col("code").alias("_code8"), "description"))
+    labels = cpv_labels.select(F.col("code").alias("_code8"), "description")
     return (exploded.join(labels, F.substring("code", 1, 8) == F.col("_code8"), "left")
             .select(*KEY, F.col("pos").cast("int").alias("pos"), "code", "description"))

@@ -67,10 +67,6 @@ def _truthy_text(v: Column) -> Column:
     return F.when(v.isNotNull() & (J.vtype(v) != "VOID") & ~num_zero & (s != ""), s)
 
 
-def _obj_or_absent(v: Column) -> Column:
-    return v.isNull() | (J.vtype(v) == "VOID") | J.is_object(v)
-
-
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
@@ -126,22 +122,14 @@ def _root_steps(df: DataFrame, i: int) -> DataFrame:
         F.when(lot_obj, _truthy_text(_get(lot, "$.lieuExecutionLivraison"))).alias("place"),
         F.when(lot_obj & J.is_object(duree) & d_from.isNotNull() & d_to.isNotNull(),
                F.concat(d_from, F.lit(" to "), d_to)).alias("duration"),
-        ((lot.isNull() | lot_obj) & _obj_or_absent(lieu)).alias("nuts_resets"),
-        J.as_string(_get(lieu, "$.codeNUTS")).alias("lot_nuts"),
-        _obj_or_absent(org).alias("org_ok"),
-        J.as_string(_get(org, "$.codeNUTS")).alias("org_nuts"),
+        F.coalesce(F.when(lot_obj, _truthy_text(_get(lieu, "$.codeNUTS"))),
+                   _truthy_text(_get(org, "$.codeNUTS"))).alias("nuts"),
     )
     tmp = [f"_{n}{i}" for n in ("init", "dsc", "desc", "cpv", "lot", "head", "lotobj", "lotp", "est", "lieu",
                                "duree", "org")]
     return df.withColumn(f"_f{i}", fields).drop(*tmp)
 
 
-def _nuts_step(prev: Column, r: Column) -> Column:
-    after_lot = F.when(r["nuts_resets"], r["lot_nuts"]).otherwise(prev)
-    falsy = after_lot.isNull() | (after_lot == "")
-    return F.when(falsy & r["org_ok"], r["org_nuts"]).otherwise(after_lot)
-
-
 def with_notice_details(df: DataFrame, donnees: str = "donnees", name: str = "details") -> DataFrame:
     """Attach struct(reference_number, cpv_codes, estimated_value, place, duration, nuts_code).
 
@@ -164,9 +152,6 @@ def with_notice_details(df: DataFrame, donnees: str = "donnees", name: str = "de
     def field(n: str) -> Column:
         return F.coalesce(F.when(visit2, r2[n]), F.when(visit1, r1[n]), r0[n])
 
-    out = out.withColumn("_n0", _nuts_step(F.lit(None).cast("string"), r0))
-    out = out.withColumn("_n1", F.when(visit1, _nuts_step(F.col("_n0"), r1)).otherwise(F.col("_n0")))
-    out = out.withColumn("_n2", F.when(visit2, _nuts_step(F.col("_n1"), r2)).otherwise(F.col("_n1")))
     ok = doc.isNotNull()
     details = F.struct(
         F.when(ok, field("ref")).alias("reference_number"),
@@ -175,10 +160,10 @@ def with_notice_details(df: DataFrame, donnees: str = "donnees", name: str = "de
         F.when(ok, field("est")).alias("estimated_value"),
         F.when(ok, field("place")).alias("place"),
         F.when(ok, field("duration")).alias("duration"),
-        F.when(ok, F.col("_n2")).alias("nuts_code"),
+        F.when(ok, field("nuts")).alias("nuts_code"),
     )
     return out.withColumn(name, details).drop("_v", "_doc", "_r0", "_r1", "_r2", "_f0", "_f1", "_f2",
-                                              "_has0", "_has1", "_has2", "_n0", "_n1", "_n2")
+                                              "_has0", "_has1", "_has2")
 
 
 def normalize_fields(df: DataFrame) -> DataFrame:

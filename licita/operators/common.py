@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from licita.plans.workspace import scratch
 from licita.session import checkpoint_root
 
 KEY = ("source", "source_id", "lot_number")
@@ -30,35 +31,34 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     """Attach a 1-based position under a total ``order`` without funnelling rows into one task.
 
     The rows are range-partitioned and sorted (one shuffle), each partition
-    numbers its rows locally, and a table with one row per partition (its row
-    count) gives each partition its offset.  That table's size is bounded by
-    the partition count, so it is broadcast.
-
-    The input is first written to the checkpoint folder: the range
-    partitioner's sampling pass, the numbering and the offsets all read it,
-    and without the cut each would recompute the input's whole lineage.
+    numbers its rows, and a table with one row per partition (its row count)
+    gives each partition its offset.  That table's size is bounded by the
+    partition count, so it is broadcast.
+
+    The numbered rows are written once, with their partition's number, and
+    both the offsets and the result read what was written: a second range
+    shuffle would draw other samples and so other bounds.  The input is
+    checkpointed first, because sampling the bounds reads it too.
     """
     checkpoint_root(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    ranged = (df.repartitionByRange(*([partitions] if partitions else []), *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id()))
-    out_schema = StructType(ranged.schema.fields + [StructField("_local", LongType(), False)])
+    ranged = (df.checkpoint(eager=True).repartitionByRange(*([partitions] if partitions else []), *order)
+              .sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id()))
+    schema = StructType([*ranged.schema, StructField("_local", LongType(), False)])
 
-    def number(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         seen = 0
         for b in batches:
-            b = b.copy()
-            b["_local"] = range(seen + 1, seen + 1 + len(b))
-            seen += len(b)
-            yield b
+            local = pa.array(range(seen + 1, seen + 1 + b.num_rows), pa.int64())
+            yield pa.RecordBatch.from_arrays([*b.columns, local], [*b.schema.names, "_local"])
+            seen += b.num_rows
 
-    numbered = ranged.mapInPandas(number, out_schema)
+    path = scratch(df.sparkSession, "positions")
+    ranged.mapInArrow(number, schema).write.parquet(path)
+    numbered = df.sparkSession.read.schema(schema).parquet(path)
     counts = numbered.groupBy("_pid").agg(F.max("_local").alias("_n"))
-    offsets = counts.withColumn(
-        "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)))
-    return (numbered.join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (numbered.join(F.broadcast(offsets), "_pid")
             .withColumn(name, F.col("_offset") + F.col("_local"))
             .drop("_pid", "_local", "_offset"))
 
@@ -76,36 +76,16 @@ def evaluated_once(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
-def planned_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of a DataFrame (file sizes for scans); no job runs."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000, max_bytes: int = 256 * 1024 * 1024) -> DataFrame:
-    """Hint a broadcast only for a table proven small: the planner's size estimate
-    within ``max_bytes`` and a row count (stopped at ``max_rows`` + 1) within ``max_rows``.
-
-    Used for dimension tables (code lists, localities, firms).  Above either
-    bound the plain DataFrame is returned and Spark plans a shuffle join, with
-    adaptive execution still free to switch at run time.  Tables derived from
-    the facts are joined plainly instead, so adaptive execution decides from
-    their measured size without an extra pass.
-    """
-    if planned_bytes(df) > max_bytes:
-        return df
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def rank_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """1-based rank of each row within ``group`` under a total ``order``.
 
     Rows get a global position from a range-partitioned sort on (group,
     order); a group's rank is its position minus the group's first position.
-    The per-group minimum is one row per group, so no task ever holds a
-    whole group.
+    Groups are few (the contract feeds, for instance), so their first positions
+    are broadcast and no task ever holds a whole group.
     """
     pos = with_position(df, [F.col(group).asc_nulls_first(), *order], name="_pos")
-    first = pos.groupBy(group).agg(F.min("_pos").alias("_first"))
-    return (pos.join(first, group, "left")
+    first = pos.groupBy(F.col(group).alias("_group")).agg(F.min("_pos").alias("_first"))
+    return (pos.join(F.broadcast(first), F.col(group).eqNullSafe(F.col("_group")), "left")
             .withColumn(name, (F.col("_pos") - F.col("_first") + 1).cast("int"))
-            .drop("_pos", "_first"))
+            .drop("_pos", "_first", "_group"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from licita.operators.common import broadcast_if_small
 from licita.operators.contracts import KEY
 
 SUM_TYPE = "decimal(38,2)"
@@ -15,13 +14,12 @@ def group_awards(contracts: DataFrame, firms: DataFrame, members: DataFrame, gro
     """Each valued contract with every group that owns its awardee and the weighted value.
 
     The awardee joins firms on the exact name; a null share counts as 100%.
-    Firms, memberships and groups are dimensions; each is broadcast only
-    after its size is checked.
+    Adaptive execution picks the join of each dimension from its measured size.
     """
     valued = contracts.where(F.col("award_value").isNotNull()).select(*KEY, "country", "awardee", "award_value")
-    f = broadcast_if_small(firms.select(F.col("id").alias("company_id"), F.col("name").alias("awardee")))
-    m = broadcast_if_small(members.select("company_id", "group_id", "percentage"))
-    g = broadcast_if_small(groups.select(F.col("id").alias("group_id"), F.col("name").alias("group_name")))
+    f = firms.select(F.col("id").alias("company_id"), F.col("name").alias("awardee"))
+    m = members.select("company_id", "group_id", "percentage")
+    g = groups.select(F.col("id").alias("group_id"), F.col("name").alias("group_name"))
     return (valued.join(f, "awardee").join(m, "company_id").join(g, "group_id")
             .withColumn("weighted", F.col("award_value") * F.coalesce("percentage", F.lit(100)) / 100))
 

@@ -83,18 +83,30 @@ def lifecycle_dates(df: DataFrame) -> DataFrame:
 _YEARS_MONTHS = r"(?i)^\s*(?:(\d+)\s*anys?)?\s*(?:(\d+)\s*mes(?:os)?)?\s*(?:\d+\s*dies?)?\s*$"
 
 
+def _months(years: Column, months: Column) -> Column:
+    """12 months for each year, and the months; null beyond what an integer holds."""
+    whole = F.coalesce(years.try_cast("bigint"), F.lit(0)) * 12 + F.coalesce(months.try_cast("bigint"), F.lit(0))
+    return whole.try_cast("int")
+
+
+def end_of_term(start: Column, months: Column) -> Column:
+    """``start`` plus ``months``, clamped to the month's end; null without either or beyond the year 9999."""
+    within = (months != 0) & (months <= (9999 - F.year(start)) * 12)
+    return F.when(within, F.add_months(start, F.when(within, months)))
+
+
 def duration_months(c: Column | str) -> Column:
     """Months of a free-text duration: a bare integer, 'N anys M mesos', 'N MON' or 'N ANN'."""
     s = strip_ws(c)
     years = F.regexp_extract(s, _YEARS_MONTHS, 1)
     months = F.regexp_extract(s, _YEARS_MONTHS, 2)
     ym = (F.when(s.rlike(_YEARS_MONTHS) & ((years != "") | (months != "")),
-                 F.coalesce(years.try_cast("int"), F.lit(0)) * 12 + F.coalesce(months.try_cast("int"), F.lit(0))))
+                 _months(years, months)))
     unit = F.regexp_extract(s, r"^(\d+)\s+(MON|ANN)$", 2)
     num = F.regexp_extract(s, r"^(\d+)\s+(MON|ANN)$", 1).try_cast("int")
     return (F.when(s.rlike(r"^\d+$"), s.try_cast("int"))
             .when(unit == "MON", num)
-            .when(unit == "ANN", num * 12)
+            .when(unit == "ANN", _months(num, F.lit(0)))
             .otherwise(ym))
 
 
@@ -106,7 +118,7 @@ def contract_term(df: DataFrame) -> DataFrame:
     return df.withColumns({
         "start_date": start,
         "months": months,
-        "end_date": F.when((months != 0) & start.isNotNull(), F.add_months(start, months)),
+        "end_date": end_of_term(start, months),
     })
 
 

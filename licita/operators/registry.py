@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from licita import rules
 from licita.functions.dates import serial_day
 from licita.functions.text import blank_to_null, lookup
-from licita.operators.common import broadcast_if_small, first_per_key
+from licita.operators.common import first_per_key
 
 LAYOUT_TYPES = {"AEP": "water_network", "AC": "sewer_network"}
 MANAGEMENT_TYPES = {"Régie": "public", "Délégation": "private"}
@@ -45,8 +45,8 @@ def _no_float_suffix(c: Column) -> Column:
     return F.regexp_replace(c, r"\.0+$", "")
 
 
-def normalize_services(rows: DataFrame) -> DataFrame:
-    """Asset and operator fields for both sheet layouts; text trimmed, blank null."""
+def normalize_services(rows: DataFrame, *more: Column | str) -> DataFrame:
+    """Asset and operator fields for both sheet layouts, and ``more`` columns; text trimmed, blank null."""
     t = {c: blank_to_null(c) for c in rows.columns if c not in ("sheet_row",)}
     mgmt = lookup(MANAGEMENT_TYPES, t["mode_gestion"])
     return rows.select(
@@ -63,6 +63,7 @@ def normalize_services(rows: DataFrame) -> DataFrame:
         t["sispea_id"].alias("sispea_id"),
         t["entity_name"].alias("entity_name"),
         t["type_collectivite"].alias("type_collectivite"),
+        *more,
     )
 
 
@@ -78,7 +79,7 @@ def asset_metadata(rows: DataFrame) -> Column:
 
     return F.to_json(F.struct(
         text("sispea_id").alias("sispea_id"),
-        _no_float_suffix(text("siren")).alias("siren"),
+        text("siren").alias("siren"),
         text("type_collectivite").alias("type_collectivite"),
         text("entity_name").alias("entity_name"),
         _count(F.col("nb_communes")).alias("nb_communes"),
@@ -99,7 +100,7 @@ def link_communes(rows: DataFrame, localities: DataFrame) -> DataFrame:
     is_commune = blank_to_null("type_collectivite") == "Commune"
     keyed = rows.withColumn("_commune", F.coalesce(is_commune, F.lit(False))) \
         .withColumn("_code", F.when(F.col("_commune"), blank_to_null("insee")))
-    joined = keyed.join(broadcast_if_small(fr), "_code", "left")
+    joined = keyed.join(fr, "_code", "left")
     return (joined.where(~F.col("_commune") | F.col("locality_id").isNotNull())
             .withColumn("locality_id", F.when(F.col("_commune"), F.col("locality_id")))
             .drop("_commune", "_code"))
@@ -111,8 +112,7 @@ def services_to_assets(rows: DataFrame, localities: DataFrame) -> DataFrame:
     Columns: asset id, natural key, asset fields (ca, metadata) and operator fields.
     """
     located = link_communes(rows, localities)
-    norm = normalize_services(located).join(
-        located.select("sheet_row", "locality_id", asset_metadata(located).alias("metadata")), "sheet_row")
+    norm = normalize_services(located, "locality_id", asset_metadata(located).alias("metadata"))
     keyed = norm.withColumn("asset_id", asset_id(F.col("locality_id"), F.col("asset_type"),
                                                  F.col("sispea_id"), F.col("entity_name")))
     return first_per_key(keyed, ["asset_id"], [F.col("sheet_row").desc()])
@@ -195,7 +195,7 @@ def water_supply(assets: DataFrame, operators: DataFrame, localities: DataFrame)
             .join(operators.select("asset_id", "operator", "management_type", "contract_type", "start_date",
                                    "end_date", "tender_link", F.col("notes").alias("operator_notes")),
                   F.col("id") == F.col("asset_id"))
-            .join(broadcast_if_small(loc), "locality_id", "left")
+            .join(loc, "locality_id", "left")
             .select("asset_id", "country", "municipality", "municipality_code", "population", "owner", "ca",
                     "operator", "management_type", "contract_type", "start_date", "end_date", "tender_link",
                     F.col("operator_notes").alias("notes"), "metadata"))

@@ -68,6 +68,11 @@ def label_contract_codes(spark: SparkSession, root: str) -> DataFrame:
     return analytics.label_codes(unified_contracts(spark, root), read_table(spark, root, "cpv_labels"))
 
 
+def label_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """The contracts of all feeds with labels for status, nature, procedure, authority and notice type."""
+    return analytics.label_contracts(unified_contracts(spark, root))
+
+
 def authority_award_totals(spark: SparkSession, root: str) -> DataFrame:
     return analytics.authority_award_totals(unified_contracts(spark, root))
 

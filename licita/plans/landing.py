@@ -64,7 +64,7 @@ def select_landing_periods(spark: SparkSession, root: str, start: str = "2024-03
     """
     entries = read_table(spark, root, "place_entries")
     month = archive_month(F.col("archive"))
-    first_day = F.to_date(month, "yyyyMM")
+    first_day = F.try_to_date(month, "yyyyMM")
     overlaps = (first_day <= F.lit(end).cast("date")) & (F.last_day(first_day) >= F.lit(start).cast("date"))
     return (entries.where(overlaps)
             .groupBy("archive").agg(F.count(F.lit(1)).alias("entries"))

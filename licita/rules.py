@@ -27,32 +27,32 @@ CONTRACT_NATURES = {"works": "Works", "services": "Services", "supplies": "Suppl
 
 # Lifecycle status codes.
 STATUSES = {
-    "prior-notice": "Prior information notice",
-    "announced": "Announced / open for bids",
+    "announced": "Announced",
     "evaluation": "Under evaluation",
     "awarded": "Awarded",
-    "formalized": "Contract formalized",
-    "deserted": "Deserted (no valid bids)",
+    "formalized": "Formalized",
     "cancelled": "Cancelled",
+    "archived": "Archived",
     "modified": "Modified",
-    "closed": "Closed",
+    "prior-notice": "Prior information notice",
+    "deserted": "Deserted",
 }
 
 # Procedure types.
 PROCEDURE_TYPES = {
-    "open": "Open procedure",
-    "restricted": "Restricted procedure",
-    "neg-w-call": "Negotiated with prior call",
-    "neg-wo-call": "Negotiated without prior call",
+    "open": "Open",
+    "restricted": "Restricted",
+    "neg-w-call": "Negotiated with prior publication of a call for competition",
+    "neg-wo-call": "Negotiated without prior call for competition",
     "comp-dial": "Competitive dialogue",
     "innovation": "Innovation partnership",
+    "comp-tend": "Competitive tendering",
+    "oth-single": "Other single stage procedure",
+    "oth-mult": "Other multiple stage procedure",
     "minor": "Minor contract",
-    "design-contest": "Design contest",
     "internal": "Internal procedure",
-    "oth-single": "Other single-stage procedure",
-    "oth-mult": "Other multi-stage procedure",
+    "design-contest": "Design contest",
     "dynamic-acq": "Dynamic acquisition system",
-    "framework": "Framework agreement",
 }
 
 # Contracting authority types.
@@ -62,43 +62,43 @@ AUTHORITY_TYPES = {
     "la": "Local authority",
     "body-pl": "Body governed by public law",
     "body-pl-cga": "Body governed by public law, controlled by a central government authority",
-    "body-pl-ra": "Body governed by public law, controlled by a regional authority",
     "body-pl-la": "Body governed by public law, controlled by a local authority",
+    "body-pl-ra": "Body governed by public law, controlled by a regional authority",
     "pub-undert": "Public undertaking",
     "pub-undert-cga": "Public undertaking, controlled by a central government authority",
-    "pub-undert-ra": "Public undertaking, controlled by a regional authority",
     "pub-undert-la": "Public undertaking, controlled by a local authority",
-    "def-cont": "Defence contractor",
-    "int-org": "International organisation",
+    "pub-undert-ra": "Public undertaking, controlled by a regional authority",
+    "org-sub": "Organisation awarding a contract subsidised by a contracting authority",
     "eu-ins-bod-ag": "EU institution, body or agency",
-    "grp-p-aut": "Group of public authorities",
-    "org-sub": "Organisation awarding a subsidised contract",
+    "int-org": "International organisation",
+    "def-cont": "Defence contractor",
+    "spec-rights-entity": "Entity with special or exclusive rights",
     "university": "University",
     "other": "Other",
 }
 
 # Notice types.
 NOTICE_TYPES = {
-    "pin-only": "Prior information notice only",
-    "pin-buyer": "Prior information notice (buyer profile)",
-    "pin-rtl": "Prior information notice (reduced time limits)",
-    "pin-cfc-standard": "Prior information notice used as call for competition",
-    "pin-tran": "Prior information notice (transport)",
-    "cn-standard": "Contract notice",
-    "cn-social": "Contract notice (social services)",
+    "cn-standard": "Contract or concession notice — standard regime",
+    "cn-social": "Contract notice — light regime",
     "cn-desg": "Design contest notice",
-    "can-standard": "Contract award notice",
-    "can-social": "Contract award notice (social services)",
-    "can-desg": "Design contest result",
-    "can-tran": "Contract award notice (transport)",
+    "can-standard": "Contract or concession award notice — standard regime",
+    "can-social": "Contract or concession award notice — light regime",
     "can-modif": "Contract modification notice",
+    "can-desg": "Design contest result notice",
+    "can-tran": "Contract award notice for public passenger transport services",
+    "pin-only": "Prior information notice used only for information",
+    "pin-cfc-standard": "Prior information notice used as call for competition — standard regime",
+    "pin-cfc-social": "Prior information notice used as call for competition — light regime",
+    "pin-buyer": "Notice of publication of a prior information notice on a buyer profile",
+    "pin-rtl": "Prior information notice used to shorten time limits",
+    "pin-tran": "Prior information notice for public passenger transport services",
+    "compl": "Contract completion notice",
     "veat": "Voluntary ex-ante transparency notice",
-    "corr": "Corrigendum",
-    "compl": "Completion notice",
-    "qu-sy": "Qualification system notice",
     "subco": "Subcontracting notice",
-    "pmc": "Preliminary market consultation",
-    "aggregated": "Aggregated publication",
+    "pmc": "Pre-market consultation notice",
+    "qu-sy": "Notice on the existence of a qualification system",
+    "aggregated": "Aggregated minor contracts publication",
 }
 
 # Countries (ISO 3166-1 alpha-2) seeded for contracts.country.
@@ -479,7 +479,7 @@ ASSET_TYPE_KEYWORDS = (
 # Town-council words and the leading phrases tried before them.
 TOWN_COUNCIL_WORDS = ("Ayuntamiento", "Concello", "Ajuntament")
 TOWN_COUNCIL_LINKS = ("de ", "del ", "d'")
-TOWN_COUNCIL_LEADS = ("Pleno", "Alcaldía", "Junta de Gobierno", "Consejo de Administración")
+TOWN_COUNCIL_LEADS = ("Pleno", "Alcaldía", "Alcaldia", "Junta de Gobierno", "Consejo de Administración", "Consejo de Administracion")
 
 # Trailing articles of Spanish locality names ('Garriga, La').
 LOCALITY_TRAILING_ARTICLES = ("el", "la", "los", "las", "l'", "es", "sa", "ses")

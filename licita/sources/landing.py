@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from licita.operators.common import broadcast_if_small
 
 MEMBER_SCHEMA = ("archive string, member string, compressed_bytes bigint, bytes bigint, "
                  "reject_reason string")
@@ -299,7 +298,7 @@ def read_xlsx_by_name(spark: SparkSession, path: str, columns: Mapping[str, str]
                   .alias("header"), F.col("row").alias("header_row")))
     # One header row per workbook: broadcast after a size check, so the rows of a
     # large workbook are not gathered on the workbook key.
-    body = rows.join(broadcast_if_small(header, 1_000_000), "workbook").where(F.col("row") > F.col("header_row"))
+    body = rows.join(header, "workbook").where(F.col("row") > F.col("header_row"))
     def typed(cell: Column, dtype: str) -> Column:
         # Excel keeps every number as a double, so a whole number may read '30.0'.
         if dtype in ("tinyint", "smallint", "int", "integer", "bigint", "long"):
