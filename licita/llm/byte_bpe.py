@@ -20,6 +20,8 @@ from licita.llm.storage import in_parts
 
 # Distinct words whose ids a task keeps.
 CACHED_WORDS = 500_000
+# Words that are encoded in one call.
+CALL_WORDS = 500
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 
 
@@ -71,11 +73,29 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.sizes = np.array(list(map(len, token_bytes(definition))))
+        self.first_words: dict[str, bytes] = {}  # those that begin a text, without a space before them
         self.words: dict[str, bytes] = {}
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def _encode(self, pieces: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Keep the ids of new words, each read with a space before it.
+
+        Many words are encoded as one text, whose ids are then cut where the words' bytes end.
+        A word that ends in white space could join with the next one, so it is encoded alone.
+        """
+        alone = [word for word in words if not word or word[-1].isspace()]
+        if alone:
+            self.words.update(zip(alone, (ids.tobytes() for ids in self._encode([" " + word for word in alone]))))
+        words = [word for word in words if word and not word[-1].isspace()]
+        calls = [words[k:k + CALL_WORDS] for k in range(0, len(words), CALL_WORDS)]
+        for call, ids in zip(calls, self._encode([" " + " ".join(call) for call in calls])):
+            ends = np.cumsum([len(word.encode()) + 1 for word in call])
+            cuts = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 4).tolist()
+            packed = ids.tobytes()
+            self.words.update(zip(call, (packed[a:b] for a, b in zip([0, *cuts], cuts))))
 
     def __call__(self, text: str) -> bytes:
         words = text.split(" ")
@@ -87,14 +107,14 @@ class Encoder:
                 else:
                     cut.append(word)
             words = cut
+        if len(self.words) + len(self.first_words) > CACHED_WORDS:
+            self.words.clear()
+            self.first_words.clear()
         first, *words = words
-        new = list(set(words).difference(self.words))
-        if new:
-            if len(self.words) > CACHED_WORDS:
-                self.words.clear()
-                new = list(set(words))
-            self.words.update(zip(new, self._encode([" " + word for word in new])))
-        return b"".join([*self._encode([first]), *map(self.words.__getitem__, words)])
+        if first not in self.first_words:
+            self.first_words[first] = self._encode([first])[0].tobytes()
+        self._learn(list(set(words).difference(self.words)))
+        return b"".join([self.first_words[first], *map(self.words.__getitem__, words)])
 
 
 def token_starts(text: str, ids: bytes, sizes: np.ndarray) -> np.ndarray:
