@@ -37,7 +37,8 @@ def _merge_batch_fn(table: str, warehouse: Warehouse, clock: Callable[[], dateti
         rejects = (batch.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
                    .select(F.lit(table).alias("feed"), "reject_reason",
                            F.to_json(F.struct(*[F.col(c) for c in batch.columns])).alias("record")))
-        warehouse.append_part("rejects", table, rejects)
+        known = warehouse.read("rejects")  # a batch that is delivered again adds none of its rejects twice
+        warehouse.append_part("rejects", table, rejects.join(known, ["feed", "reject_reason", "record"], "left_anti"))
         merge_batch(warehouse, feed.source, feed.to_contracts(batch), clock())
 
     return merge
