@@ -2,13 +2,16 @@
 
 The first pass decides blocks by their place in the page, link density, length and
 density of stop words.  The second lets undecided short blocks inherit the label of
-their nearest decided neighbour.
+their nearest decided neighbour.  Both judge every page: an ``<article>`` or ``<main>``
+speaks for its undecided blocks, but neither saves lists of links in it nor excludes
+prose beside it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -16,6 +19,8 @@ from pyspark.sql import DataFrame
 
 from licita.llm.quality_rules import VOCABULARY
 
+VOCABULARY_SET = frozenset(VOCABULARY)
+
 # Elements that start and end a block of text.
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure
 footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre search section summary table
@@ -29,6 +34,7 @@ comments complementary consent contentinfo cookie cookies copyright dialog disqu
 nav navbar navigation newsletter notice notification pager pagination popup promo promotion related replies reply respond
 search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split())
 MAIN = frozenset(("article", "main"))
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 LINK_DENSITY = 0.4
 SHORT = 70
@@ -36,22 +42,46 @@ STOP_WORDS = 0.15
 UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
 
+@dataclass(eq=False)
+class Main:
+    """An ``<article>`` or ``<main>`` and the blocks in it, from ``start`` up to ``end``."""
+
+    tag: str
+    start: int
+    end: int
+
+
+@dataclass
+class Block:
+    text: str
+    linked: int  # characters in links
+    never: bool  # in a part that holds no article text
+    main: Main | None  # the innermost one around it
+    heading: bool
+
+    @property
+    def links(self) -> bool:
+        return self.linked > LINK_DENSITY * len(self.text)
+
+
 class BlockReader(HTMLParser):
-    """Collects a page's blocks as [text, characters in links, label]; label True is
-    article text, False is none, None is open."""
+    """Collects a page's blocks."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str]] = []  # element and its part: "main", "never", "link" or ""
-        self.blocks: list[list] = []
+        self.open: list[tuple[str, str | Main]] = []  # element and its part: a Main, "never", "link" or ""
+        self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = 0
 
     def close_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            parts = {part for _, part in self.open}
-            self.blocks.append([text, self.linked, False if "never" in parts else True if "main" in parts else None])
+            mains = [part for _, part in self.open if isinstance(part, Main)]
+            self.blocks.append(Block(text, self.linked, any(part == "never" for _, part in self.open),
+                                     mains[-1] if mains else None, any(tag in HEADINGS for tag, _ in self.open)))
+            for main in mains:
+                main.end = len(self.blocks)
         self.parts, self.linked = [], 0
 
     def pop(self, tag: str, within: frozenset[str] = frozenset()) -> None:
@@ -74,11 +104,11 @@ class BlockReader(HTMLParser):
         if tag in VOID:
             return
         marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        inside = any(part == "main" for _, part in self.open)
+        inside = any(isinstance(part, Main) for _, part in self.open)
         if tag in NEVER or marks & MARKS and tag not in ("html", "body") or "header" in marks | {tag} and not inside:
             part = "never"
         elif tag in MAIN or "main" in marks and tag == "div":
-            part = "main"
+            part = Main(tag, len(self.blocks), len(self.blocks))
         else:
             part = "link" if tag == "a" else ""
         self.open.append((tag, part))
@@ -103,42 +133,69 @@ class BlockReader(HTMLParser):
             self.linked += len(data.strip())
 
 
-def first_pass(blocks: list[list]) -> list[bool | None]:
+def first_pass(blocks: list[Block]) -> list[bool | None]:
     """True for article text, False for none, None for blocks to be judged by their neighbours."""
-    if any(label for _, _, label in blocks):  # the page says where its article is
-        return [bool(label) for _, _, label in blocks]
     labels: list[bool | None] = []
-    for text, linked, label in blocks:
-        words = text.lower().split()
-        if label is False or linked > LINK_DENSITY * len(text):
+    for block, after in zip(blocks, [*blocks[1:], None]):
+        words = block.text.lower().split()
+        if block.never:
             labels.append(False)
-        elif len(text) >= SHORT and sum(w in VOCABULARY_SET for w in words) >= STOP_WORDS * len(words):
+        elif block.links:  # an article's title may link to the article itself
+            titled = block.heading and block.main and after and after.main and not after.never and not after.links
+            labels.append(None if titled else False)
+        elif len(block.text) >= SHORT and sum(w in VOCABULARY_SET for w in words) >= STOP_WORDS * len(words):
             labels.append(True)
         else:
             labels.append(None)
     return labels
 
 
-def second_pass(labels: list[bool | None]) -> list[bool]:
-    """Each open block gets the label of its nearest decided neighbour; between two equally
-    near ones, or without any, it counts as article text."""
+def neighbours(labels: list[bool | None]) -> list[tuple[int | None, int | None]]:
+    """The nearest decided blocks before and after each block."""
     before, after, k = [], [], None
     for i, label in enumerate(labels):
-        k = i if label is not None else k
         before.append(k)
+        k = i if label is not None else k
     k = None
     for i in range(len(labels) - 1, -1, -1):
-        k = i if labels[i] is not None else k
         after.append(k)
-    out = []
-    for i, (b, a) in enumerate(zip(before, reversed(after))):
-        near = {labels[k] for k in (b, a) if k is not None
-                and abs(k - i) == min(abs(j - i) for j in (b, a) if j is not None)}
-        out.append(near != {False})
-    return out
+        k = i if labels[i] is not None else k
+    return list(zip(before, reversed(after)))
 
 
-VOCABULARY_SET = frozenset(VOCABULARY)
+def side_stories(blocks: list[Block], labels: list[bool | None]) -> set[Main]:
+    """The articles without prose that are shorter than the prose outside all articles."""
+    prose = sum(len(b.text) for b, label in zip(blocks, labels) if label and not (b.main and b.main.tag == "article"))
+    decided, size = [0], [0]
+    for b, label in zip(blocks, labels):
+        decided.append(decided[-1] + (label is True))
+        size.append(size[-1] + (len(b.text) if label is None else 0))
+    return {m for m in {b.main for b in blocks if b.main}
+            if decided[m.end] == decided[m.start] and size[m.end] - size[m.start] < prose}
+
+
+def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
+    """Each open block gets the label of its nearest decided neighbour; between two equally
+    near ones, or without any, it counts as article text.
+
+    An open block of an article counts as its text unless it lies between links or the
+    article is a side story.  For blocks outside, an article is an end of the text.
+    """
+    aside = side_stories(blocks, labels)
+    within = neighbours([None if b.never else label for b, label in zip(blocks, labels)])
+    outside = neighbours([False if b.main else label for b, label in zip(blocks, labels)])
+    out = []
+    for i, (block, label) in enumerate(zip(blocks, labels)):
+        if label is not None:
+            out.append(label)
+        elif main := block.main:
+            near = [labels[k] for k in within[i] if k is not None and main.start <= k < main.end]
+            out.append(main not in aside and near != [False, False])
+        else:
+            near = [k for k in outside[i] if k is not None]
+            least = min((abs(k - i) for k in near), default=0)
+            out.append({labels[k] is True and not blocks[k].main for k in near if abs(k - i) == least} != {False})
+    return out
 
 
 def main_text(html: str | None) -> str:
@@ -147,7 +204,8 @@ def main_text(html: str | None) -> str:
     reader.feed(UNFINISHED_TAG.sub("", html or ""))
     reader.close()
     reader.close_block()
-    return "\n\n".join(b[0] for b, keep in zip(reader.blocks, second_pass(first_pass(reader.blocks))) if keep)
+    keep = second_pass(reader.blocks, first_pass(reader.blocks))
+    return "\n\n".join(b.text for b, kept in zip(reader.blocks, keep) if kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

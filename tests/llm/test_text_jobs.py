@@ -134,6 +134,21 @@ def test_page_text():
     assert main_text.main_text("<article><p>cut of<p cla") == "cut of"
 
 
+PROSE = [f"the {w} of the house is in the garden and it was on the roof for a while with the others" for w in ("cat", "dog", "bird")]
+
+
+def test_an_article_does_not_decide_a_page_alone():
+    body = "<div><h2>Heading</h2></div>" + "".join(f"<div>{p}</div>" for p in PROSE)
+    teaser = "<article><h3><a href='/x'>Another story</a></h3><p>Read it too.</p></article>"
+    for page in (body + teaser, teaser + body, f"<main>{body}{teaser}</main>"):
+        assert main_text.main_text(PAGE % page) == "\n\n".join(["Heading", *PROSE])
+    links = "<ul>%s</ul>" % "".join(f"<li><a href='/{k}'>Another story {k}</a></li>" for k in range(4))
+    title = "<h1><a href='/this'>Title</a></h1>"
+    article = f"<article>{title}<p>{PROSE[0]}</p>{links}<p>Short.</p></article>"
+    assert main_text.main_text(PAGE % article) == f"Title\n\n{PROSE[0]}\n\nShort."
+    assert main_text.main_text(PAGE % f"<article><p>Short.</p>{links}</article><p>By Ann</p>") == "Short."
+
+
 def test_archives_read_back(spark, tmp_dir):
     copy = "<p>é漢🙂 WARC/1.1\r\n\r\n\r\n</p>" * 60
     pages = {1: copy, 2: "small", 3: "small", 4: copy, 5: None, 6: "", 7: "é🙂" * 40_000, 8: copy, 9: copy + "."}
