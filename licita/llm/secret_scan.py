@@ -23,8 +23,8 @@ CERTAIN = {
 }
 # Parts that count only together.
 WEAK = {
-    "identifier": re.compile(r"""(?ai)\b(?:user(?:_?name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[a-z0-9+/_.@-]{3,}"""),
-    "random": re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{20,}={0,2}"),
+    "identifier": re.compile(r"""(?ai)(?<![a-z0-9])(?:user(?:_?name|[_\x20]?id)?|login|account(?:_?name)?|client_?id|key_?id)["']?\x20*[:=]\x20*["']?[a-z0-9+/_.@-]{3,}"""),
+    "random": re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Z0-9+/]*[a-z])(?=[a-z0-9+/]*[A-Z])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{20,}={0,2}"),
     "endpoint": re.compile(r"""(?ai)\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]{4,}"""),
 }
 # The part that each kind plays in a credential, and the parts that must stand near a weak one.

@@ -61,6 +61,19 @@ def test_secrets():
     assert secret_scan.find_spans(key + " " * 300 + word)[1:] == []
 
 
+def test_secrets_assigned_without_spaces():
+    # All credentials below are made up.
+    key, word = "AKIA" + "Z" * 16, "aB3/" * 10
+    for text in (f"aws_access_key_id={key}\naws_secret_access_key={word}\n",
+                 f"export AWS_ACCESS_KEY_ID={key}\nexport AWS_SECRET_ACCESS_KEY='{word}'\n",
+                 f"DB_USER=anna\nDB_KEY={word}\n",
+                 f"DefaultEndpointsProtocol=https;AccountName=anna;AccountKey={word}==;EndpointSuffix=example.org"):
+        found = {text[s:e].rstrip("=") for s, e, kind in secret_scan.find_spans(text) if kind == "random"}
+        assert found == {word}, text
+        assert word not in secret_scan.redact(text, secret_scan.find_spans(text))
+    assert secret_scan.find_spans(f"checksum={word}") == []
+
+
 def test_redaction_changes_only_secrets(spark, docs, no_docs):
     made_up = spark.createDataFrame([(1, "my password=abcdefgh ok", 99)], "doc_id long, text string, n_chars long")
     assert [tuple(r) for r in secret_scan.redact_secrets(made_up).collect()] == [(1, "my [SECRET] ok", 14)]
