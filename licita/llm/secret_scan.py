@@ -45,15 +45,15 @@ def certain_spans(text: str) -> list[tuple[int, int, str]]:
 def linked_spans(text: str, certain: list[tuple[int, int, str]], scope: int = SCOPE) -> list[tuple[int, int, str]]:
     """Weak spans whose complementary parts lie within ``scope`` characters.
 
-    The intervals of each part are sorted once; a weak span then finds its partners by
-    binary search, so a text full of candidates costs no more than sorting them.
+    The starts and ends of each part are sorted once; a weak span then counts its partners
+    by binary search, so a text full of candidates costs no more than sorting them.
     """
     weak = [(m.start(), m.end(), kind) for kind, pattern in WEAK.items() for m in pattern.finditer(text)]
-    starts = {part: sorted(s for s, _, kind in certain + weak if PLAYS[kind] == part)
-              for part in ("identity", "secret", "place")}
+    starts, ends = ({part: sorted(span[k] for span in certain + weak if PLAYS[span[2]] == part)
+                     for part in ("identity", "secret", "place")} for k in (0, 1))
 
     def near(part: str, start: int, end: int) -> bool:
-        return bisect_right(starts[part], end + scope) > bisect_left(starts[part], start - scope)
+        return bisect_right(starts[part], end + scope) > bisect_left(ends[part], start - scope)
 
     return [(s, e, kind) for s, e, kind in weak
             if any(all(near(part, s, e) for part in parts) for parts in NEEDS[kind])]

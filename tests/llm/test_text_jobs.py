@@ -74,6 +74,14 @@ def test_secrets_assigned_without_spaces():
     assert secret_scan.find_spans(f"checksum={word}") == []
 
 
+def test_a_long_secret_is_near_what_follows_its_end():
+    # All credentials below are made up.
+    token = "token=" + "aB3." * 150
+    assert [k for *_, k in secret_scan.find_spans(f"{token}\nlogin: anna")] == ["assign", "identifier"]
+    assert [k for *_, k in secret_scan.find_spans(token + " " * 200 + "login: anna")] == ["assign", "identifier"]
+    assert [k for *_, k in secret_scan.find_spans(token + " " * 201 + "login: anna")] == ["assign"]
+
+
 def test_redaction_changes_only_secrets(spark, docs, no_docs):
     made_up = spark.createDataFrame([(1, "my password=abcdefgh ok", 99)], "doc_id long, text string, n_chars long")
     assert [tuple(r) for r in secret_scan.redact_secrets(made_up).collect()] == [(1, "my [SECRET] ok", 14)]
