@@ -29,6 +29,21 @@ def test_quality_rules_count_and_judge(spark, docs, no_docs):
     assert quality_rules.drop_junk(docs).columns == docs.columns
 
 
+def test_no_document_is_rejected_for_its_language(spark):
+    def written(seed: int, *frequent: str) -> str:  # invented text with two frequent words in five
+        words = prose(150, seed).split()
+        return " ".join(frequent[(seed + k) % len(frequent)] if frequent and k % 5 < 2 else w for k, w in enumerate(words)
+                        if frequent or w not in quality_rules.VOCABULARY)
+
+    portuguese, dutch = ("o", "e", "do", "da", "em", "um", "os", "uma"), ("het", "een", "van", "te", "dat", "niet", "zijn")
+    rows = [(k, written(k, "the", "of", "and", "to", "in", "is", "it"), "en") for k in range(30)]
+    rows += [(100 + k, written(k, *portuguese), "pt") for k in range(30)]
+    rows += [(200, written(1, *dutch), "nl"), (201, written(2, *dutch), None), (300, written(3), "pt"), (301, written(3), "en")]
+    got = {r.doc_id: r for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert {k for k, r in got.items() if not r.kept} == {300, 301}
+    assert {k for k, r in got.items() if r.word_distance is None} == {200, 201}
+
+
 def test_quality_model_learns_structure(spark, no_docs):
     rows = [(k, prose(60, k) if k % 3 else " ".join(w + "$$" for w in prose(60, k).split()), int(k % 3 > 0)) for k in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
