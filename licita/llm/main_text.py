@@ -4,15 +4,17 @@ The first pass decides blocks by their place in the page, link density, length a
 density of stop words.  The second lets undecided short blocks inherit the label of
 their nearest decided neighbour.  Both judge every page: an ``<article>`` or ``<main>``
 speaks for its undecided blocks, but neither saves lists of links in it nor excludes
-prose beside it.
+prose beside it.  Names such as "sidebar" exclude an element unless it holds most of the
+page's text.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,18 +28,24 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre search section summary table
 tbody td tfoot th thead title tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements that never hold article text, and words of class, id or role that mark such parts.
+# Elements that never hold article text, and words of class, id or role that name such parts.
 NEVER = frozenset("""aside audio button canvas dialog footer form head iframe menu nav noscript object script search select
 style svg template textarea title video""".split())
 MARKS = frozenset("""ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
 comments complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr login masthead menu menubar modal
 nav navbar navigation newsletter notice notification pager pagination popup promo promotion related replies reply respond
 search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split())
+# Names of what readers wrote, and words that tell what an element has or allows, as in "has-comments".
+READERS = frozenset("comment comments disqus replies reply respond".split())
+STATES = frozenset("has have with without no enabled disabled open closed".split())
 MAIN = frozenset(("article", "main"))
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 LINK_DENSITY = 0.4
 SHORT = 70
+LONG = 350
+# Marked elements within each other that are looked into.
+DEEPEST = 8
 STOP_WORDS = 0.15
 UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 
@@ -51,6 +59,14 @@ class Main:
     end: int
 
 
+@dataclass(eq=False)
+class Mark:
+    """An element whose class, id or role names a part without article text."""
+
+    readers: bool
+    holds_main: bool = False
+
+
 @dataclass
 class Block:
     text: str
@@ -58,6 +74,7 @@ class Block:
     never: bool  # in a part that holds no article text
     main: Main | None  # the innermost one around it
     heading: bool
+    marks: list[Mark]  # those around it, the outermost first
 
     @property
     def links(self) -> bool:
@@ -69,7 +86,8 @@ class BlockReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str | Main]] = []  # element and its part: a Main, "never", "link" or ""
+        # Element, its part (a Main, "never", "link" or "") and its mark.
+        self.open: list[tuple[str, str | Main, Mark | None]] = []
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = 0
@@ -77,9 +95,10 @@ class BlockReader(HTMLParser):
     def close_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            mains = [part for _, part in self.open if isinstance(part, Main)]
-            self.blocks.append(Block(text, self.linked, any(part == "never" for _, part in self.open),
-                                     mains[-1] if mains else None, any(tag in HEADINGS for tag, _ in self.open)))
+            mains = [part for _, part, _ in self.open if isinstance(part, Main)]
+            self.blocks.append(Block(text, self.linked, any(part == "never" for _, part, _ in self.open),
+                                     mains[-1] if mains else None, any(tag in HEADINGS for tag, *_ in self.open),
+                                     [mark for *_, mark in self.open if mark][:DEEPEST]))
             for main in mains:
                 main.end = len(self.blocks)
         self.parts, self.linked = [], 0
@@ -103,15 +122,21 @@ class BlockReader(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        marks = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
-        inside = any(isinstance(part, Main) for _, part in self.open)
-        if tag in NEVER or marks & MARKS and tag not in ("html", "body") or "header" in marks | {tag} and not inside:
+        names = [set(re.split(r"[^a-z]+", name)) for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()]
+        marks = {w for words in names if not words & STATES for w in words}
+        inside = any(isinstance(part, Main) for _, part, _ in self.open)
+        marked = marks & READERS if tag in MAIN else marks & MARKS or "header" in marks and not inside
+        mark = Mark(bool(marks & READERS)) if marked and tag in BLOCKS and tag not in ("html", "body") else None
+        if tag in NEVER or tag == "header" and not inside or marked and tag not in BLOCKS and tag != "html":
             part = "never"
         elif tag in MAIN or "main" in marks and tag == "div":
             part = Main(tag, len(self.blocks), len(self.blocks))
+            for *_, around in self.open:
+                if around:
+                    around.holds_main = True
         else:
             part = "link" if tag == "a" else ""
-        self.open.append((tag, part))
+        self.open.append((tag, part, mark))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -124,8 +149,8 @@ class BlockReader(HTMLParser):
         self.pop(tag)
 
     def handle_data(self, data: str) -> None:
-        parts = [part for _, part in self.open]
-        block = max((k for k, (tag, _) in enumerate(self.open) if tag in BLOCKS), default=-1)
+        parts = [part for _, part, _ in self.open]
+        block = max((k for k, (tag, *_) in enumerate(self.open) if tag in BLOCKS), default=-1)
         if "never" in parts[block + 1:]:  # a marked part within a line of text
             return
         self.parts.append(data)
@@ -163,25 +188,26 @@ def neighbours(labels: list[bool | None]) -> list[tuple[int | None, int | None]]
     return list(zip(before, reversed(after)))
 
 
-def side_stories(blocks: list[Block], labels: list[bool | None]) -> set[Main]:
+def side_stories(blocks: list[Block], labels: list[bool | None], first: int) -> set[Main]:
     """The articles without prose that are shorter than the prose outside all articles."""
     prose = sum(len(b.text) for b, label in zip(blocks, labels) if label and not (b.main and b.main.tag == "article"))
     decided, size = [0], [0]
     for b, label in zip(blocks, labels):
         decided.append(decided[-1] + (label is True))
         size.append(size[-1] + (len(b.text) if label is None else 0))
-    return {m for m in {b.main for b in blocks if b.main}
-            if decided[m.end] == decided[m.start] and size[m.end] - size[m.start] < prose}
+    ends = {m: (max(m.start - first, 0), min(m.end - first, len(blocks))) for m in {b.main for b in blocks if b.main}}
+    return {m for m, (start, end) in ends.items() if decided[end] == decided[start] and size[end] - size[start] < prose}
 
 
-def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
+def second_pass(blocks: list[Block], labels: list[bool | None], first: int) -> list[bool]:
     """Each open block gets the label of its nearest decided neighbour; between two equally
     near ones, or without any, it counts as article text.
 
     An open block of an article counts as its text unless it lies between links or the
     article is a side story.  For blocks outside, an article is an end of the text.
+    ``first`` is the place of the first block in the page.
     """
-    aside = side_stories(blocks, labels)
+    aside = side_stories(blocks, labels, first)
     within = neighbours([None if b.never else label for b, label in zip(blocks, labels)])
     outside = neighbours([False if b.main else label for b, label in zip(blocks, labels)])
     out = []
@@ -189,7 +215,7 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
         if label is not None:
             out.append(label)
         elif main := block.main:
-            near = [labels[k] for k in within[i] if k is not None and main.start <= k < main.end]
+            near = [labels[k] for k in within[i] if k is not None and main.start <= k + first < main.end]
             out.append(main not in aside and near != [False, False])
         else:
             near = [k for k in outside[i] if k is not None]
@@ -198,14 +224,44 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     return out
 
 
+def article_blocks(blocks: list[Block], first: int = 0, depth: int = 0) -> list[bool]:
+    """Whether each block is article text.
+
+    Marked elements are first left out, then judged on their own: one that holds an article
+    or long prose, and more text than there is without it, is the page's text whatever its
+    name.  What readers wrote counts only where there is nothing else.
+    """
+    def mark(block: Block) -> Mark | None:
+        return block.marks[depth] if depth < min(len(block.marks), DEEPEST) else None
+
+    seen = [replace(b, never=True) if mark(b) else b for b in blocks]
+    keep = second_pass(seen, first_pass(seen), first)
+    parts, at = [], 0
+    for around, group in groupby(blocks, mark):
+        part = list(group)
+        if around:
+            parts.append((around, at, part))
+        at += len(part)
+    for readers, holds_main in ((False, True), (False, False), (True, True), (True, False)):
+        own = [(at, part) for around, at, part in parts if (around.readers, around.holds_main) == (readers, holds_main)]
+        size = sum(len(b.text) for b, kept in zip(blocks, keep) if kept)
+        if readers and size:
+            break
+        for at, part in own:
+            inner = article_blocks(part, first + at, depth + 1)
+            texts = [len(b.text) for b, kept in zip(part, inner) if kept]
+            if sum(texts) > size and (holds_main or max(texts) >= SHORT and (not size or sum(texts) >= LONG)):
+                keep[at:at + len(part)] = inner
+    return keep
+
+
 def main_text(html: str | None) -> str:
     """The page's article text: blocks in page order, joined by an empty line."""
     reader = BlockReader()
     reader.feed(UNFINISHED_TAG.sub("", html or ""))
     reader.close()
     reader.close_block()
-    keep = second_pass(reader.blocks, first_pass(reader.blocks))
-    return "\n\n".join(b.text for b, kept in zip(reader.blocks, keep) if kept)
+    return "\n\n".join(b.text for b, kept in zip(reader.blocks, article_blocks(reader.blocks)) if kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

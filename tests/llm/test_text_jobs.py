@@ -185,6 +185,18 @@ def test_an_article_does_not_decide_a_page_alone():
     assert main_text.main_text(PAGE % f"<article><p>Short.</p>{links}</article><p>By Ann</p>") == "Short."
 
 
+def test_a_marked_class_does_not_remove_the_page():
+    text, ad = "".join(f"<p>{p}</p>" for p in PROSE), "<div class='ad'>Buy</div>"
+    comments = f"<ol class='comment-list'><li><article class='comment-body'><p>{PROSE[0]} too</p></article></li></ol>"
+    for page in (f"<article class='post has-comments'>{text}{ad}</article>", f"<article class='share'>{text}</article>{comments}",
+                 f"<div class='content with-sidebar'>{text}{ad}</div>", f"<div class='page sidebar'>{ad}{text}</div>",
+                 f"<div class='share-enabled'><article>{text}</article>{comments}</div>",
+                 f"<div class='widget'><main>{text}</main>{ad}</div><div class='related'><p>{PROSE[0]} too</p></div>"):
+        assert main_text.main_text(PAGE % page) == "\n\n".join(PROSE), page
+    assert main_text.main_text("<div class='page sidebar'><article>Short.</article></div>") == "Short."
+    assert main_text.main_text("<div class='widget'>" * 3000 + PROSE[0]) == PROSE[0]
+
+
 def test_archives_read_back(spark, tmp_dir):
     copy = "<p>é漢🙂 WARC/1.1\r\n\r\n\r\n</p>" * 60
     pages = {1: copy, 2: "small", 3: "small", 4: copy, 5: None, 6: "", 7: "é🙂" * 40_000, 8: copy, 9: copy + "."}
