@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from licita.llm import (byte_bpe, exact_dedup, main_text, near_dedup, packing, quality_model, quality_rules,
+from licita.llm import (byte_bpe, exact_dedup, language_id, main_text, near_dedup, packing, quality_model, quality_rules,
                         repeated_text, secret_scan, web_archive)
 from licita.llm.storage import read_table
 from licita.plans.workspace import scratch
@@ -91,3 +91,12 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Each web page as it reads back from newly written archives."""
     path = scratch(spark, "archives")
     return web_archive.read_archives(spark, path, web_archive.write_archives(read_table(spark, folder, "pages"), path))
+
+
+def predict_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document by a filter that never sees a third of the documents, chosen by
+    a checksum of the id, so that its accuracy can be measured on them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    return language_id.identify(docs, language_id.fit(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
