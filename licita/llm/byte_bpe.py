@@ -8,21 +8,22 @@ from __future__ import annotations
 
 import base64
 import json
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from licita.llm.storage import in_parts
 
-# Distinct words whose ids a task keeps.
-CACHED_WORDS = 500_000
-# Words that are encoded in one call.
-CALL_WORDS = 500
-SPACE_AFTER_SPACE = re.compile(r"\s ")
+# Pieces that tokens never reach across.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Bytes of words whose ids a task keeps; words of more characters than LONG_WORD are not kept.
+CACHED_BYTES, LONG_WORD = 64 << 20, 100
+# Words that are encoded in one call, bytes of text looked at together, and groups gathered at once.
+CALL_WORDS, PART_BYTES, GATHERED = 500, 4 << 20, 1 << 18
 
 
 def byte_characters() -> list[str]:
@@ -60,12 +61,37 @@ def token_bytes(definition: str) -> list[bytes]:
     return table
 
 
+def whole_text_encoder(definition: str) -> Callable[[list[str]], list[list[int]]]:
+    """Ids of each text, without offsets.
+
+    The same vocabulary in the tiktoken library: the ids are equal, in a third of the time that
+    the tokenizers library takes.
+    """
+    import tiktoken
+
+    ranks = {token: i for i, token in enumerate(token_bytes(definition)) if token}
+    for special in json.loads(definition)["added_tokens"]:
+        ranks.pop(special["content"].encode(), None)
+    encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return lambda texts: encoding.encode_ordinary_batch(texts, num_threads=1)
+
+
+def gather(items: np.ndarray, starts: np.ndarray, counts: np.ndarray, order: np.ndarray) -> Iterator[bytes]:
+    """Packed items of groups, one group after the other as ``order`` names them; group k has the
+    ``counts[k]`` items from ``starts[k]`` on."""
+    for at in range(0, len(order), GATHERED):
+        part = order[at:at + GATHERED]
+        sizes = counts[part]
+        ends = np.cumsum(sizes)
+        yield items[np.repeat(starts[part] - ends + sizes, sizes) + np.arange(ends[-1])].tobytes()
+
+
 class Encoder:
     """Packed token ids of texts.
 
     The tokenizer never joins characters across a space that follows a visible character,
-    so texts are cut there and each distinct word is encoded once.  Long texts thus need
-    no more memory than their ids.
+    so texts are cut there.  Only distinct words go through the tokenizer; their ids are then
+    put in the order of the texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -74,14 +100,14 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.sizes = np.array(list(map(len, token_bytes(definition))))
-        self.first_words: dict[str, bytes] = {}  # those that begin a text, without a space before them
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}  # each read with a space before it
+        self.cached_bytes = 0
 
     def _encode(self, pieces: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
-        """Keep the ids of new words, each read with a space before it.
+        """Keep the ids of new words.
 
         Many words are encoded as one text, whose ids are then cut where the words' bytes end.
         A word that ends in white space could join with the next one, so it is encoded alone.
@@ -97,24 +123,54 @@ class Encoder:
             packed = ids.tobytes()
             self.words.update(zip(call, (packed[a:b] for a, b in zip([0, *cuts], cuts))))
 
-    def __call__(self, text: str) -> bytes:
-        words = text.split(" ")
-        if words[0] == "" or SPACE_AFTER_SPACE.search(text):
-            cut = words[:1]
-            for word in words[1:]:
-                if cut[-1] == "" or cut[-1][-1].isspace():
-                    cut[-1] += " " + word
-                else:
-                    cut.append(word)
-            words = cut
-        if len(self.words) + len(self.first_words) > CACHED_WORDS:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Packed ids of each text; null counts as empty."""
+        if not len(texts):
+            return []
+        cut = pc.split_pattern(pc.fill_null(texts, ""), " ")
+        starts = cut.offsets.to_numpy()[:-1] - cut.offsets[0].as_py()
+        coded = cut.flatten().dictionary_encode()
+        order, words = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+
+        # A word that ends in white space, or is nothing, stays joined to the one after it.
+        joins = np.array([not word or word[-1].isspace() for word in words])[order]
+        joins[np.append(starts[1:], len(order)) - 1] = False
+        if joins.any():
+            edges = np.flatnonzero(np.diff(joins, prepend=False, append=False))
+            joined: dict[str, int] = {}
+            for first, last in zip(edges[::2].tolist(), edges[1::2].tolist()):
+                word = " ".join([words[k] for k in order[first:last + 1].tolist()])
+                order[first] = joined.setdefault(word, len(words) + len(joined))
+            words += joined
+            kept = ~np.append(False, joins[:-1])
+            starts, order = (np.cumsum(kept) - 1)[starts], order[kept]
+
+        # First words have no space before them.
+        first, place = np.unique(order[starts], return_inverse=True)
+        order[starts] = len(words) + place
+        if self.cached_bytes > CACHED_BYTES:
             self.words.clear()
-            self.first_words.clear()
-        first, *words = words
-        if first not in self.first_words:
-            self.first_words[first] = self._encode([first])[0].tobytes()
-        self._learn(list(set(words).difference(self.words)))
-        return b"".join([self.first_words[first], *map(self.words.__getitem__, words)])
+            self.cached_bytes = 0
+        new = list(set(words).difference(self.words))
+        self._learn(new)
+        packed = [*map(self.words.__getitem__, words), *(ids.tobytes() for ids in self._encode([words[k] for k in first.tolist()]))]
+        for word in new:
+            if len(word) > LONG_WORD:
+                del self.words[word]
+        self.cached_bytes += sum(map(len, new)) + 200 * len(new)
+
+        counts = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        ids = b"".join(gather(np.frombuffer(b"".join(packed), "<u4"), np.cumsum(counts) - counts, counts, order))
+        ends = (4 * np.cumsum(counts[order]))[np.append(starts[1:], len(order)) - 1].tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]
+
+
+def small_parts(column: pa.Array) -> Iterator[pa.Array]:
+    """The column's texts in slices of about PART_BYTES; a longer text is a slice of its own."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(sizes // PART_BYTES)) + 1
+    for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(column)]):
+        yield column.slice(a, b - a)
 
 
 def token_starts(text: str, ids: bytes, sizes: np.ndarray) -> np.ndarray:
@@ -125,39 +181,52 @@ def token_starts(text: str, ids: bytes, sizes: np.ndarray) -> np.ndarray:
     return (np.cumsum(starts_character) - 1)[np.concatenate(([0], at[:-1]))[:len(at)]]
 
 
-def encode(docs: DataFrame, definition: str, offsets: bool = False) -> DataFrame:
+def decode_ids(ids: bytes, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> bytes:
+    """The bytes of packed ids.  They are joined before anything reads them as characters, so
+    characters split over tokens come back whole."""
+    return b"".join(gather(*table, np.frombuffer(ids, "<u4")))
+
+
+def decoding_table(definition: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens' bytes in a row, where each token's begin, and how many it has."""
+    tokens = token_bytes(definition)
+    sizes = np.array(list(map(len, tokens)))
+    return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
+def encode(docs: DataFrame, definition: str, offsets: bool = False, decoded: bool = False) -> DataFrame:
     """``doc_id`` and packed ``ids`` of each row's ``text``; null counts as empty.
 
-    With ``offsets`` also ``starts``, the character in which each token starts.
-    Other columns are ignored.
+    With ``offsets`` also ``starts``, the character in which each token starts; with ``decoded``
+    also the bytes that the ids stand for, decoded in the same pass.  Other columns are ignored.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())] + [("starts", pa.list_(pa.int32()))] * offsets)
+    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary())] + [("starts", pa.list_(pa.int32()))] * offsets
+                       + [("decoded", pa.binary())] * decoded)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
-        sizes = np.array(list(map(len, token_bytes(definition)))) if offsets else None
+        encoder, table = Encoder(definition), decoding_table(definition)
 
         def rows() -> Iterator[tuple]:
             for batch in batches:
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                    text = text.as_py() or ""
-                    ids = encoder(text)
-                    yield (doc_id, ids, token_starts(text, ids, sizes)) if offsets else (doc_id, ids)
+                doc_ids = iter(batch.column("doc_id").to_pylist())
+                for texts in small_parts(batch.column("text")):
+                    for text, ids in zip(texts, encoder.encode(texts)):
+                        yield (next(doc_ids), ids, *([token_starts(text.as_py() or "", ids, encoder.sizes)] if offsets else []),
+                               *([decode_ids(ids, table)] if decoded else []))
 
         yield from in_parts(rows(), schema, 1)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary" + ", starts array<int>" * offsets)
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, ids binary" + ", starts array<int>" * offsets + ", decoded binary" * decoded)
 
 
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
-    """``encoded`` with ``decoded``, the bytes of its packed ``ids``.  Bytes are joined before
-    anything reads them as characters, so characters split over tokens come back whole."""
+    """``encoded`` with ``decoded``, the bytes of its packed ``ids``; null counts as no ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = token_bytes(definition)
+        table = decoding_table(definition)
         for batch in batches:
-            decoded = [b"".join(map(table.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist()))
-                       for ids in batch.column("ids")]
+            decoded = [decode_ids(ids.as_py() or b"", table) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())],
                                              [*batch.schema.names, "decoded"])
 

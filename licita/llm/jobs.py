@@ -58,15 +58,14 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "quality")
-    model = quality_model.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality_model.fit(docs, labels)
     return quality_model.score(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     definition = byte_bpe.tokenizer_of_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode(read_table(spark, folder, "documents"), definition)
-    return byte_bpe.decode(encoded, definition).select(
+    return byte_bpe.encode(read_table(spark, folder, "documents"), definition, decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from licita.llm.byte_bpe import Encoder
+from licita.llm.byte_bpe import small_parts, whole_text_encoder
 from licita.llm.storage import in_parts
 
 CAPACITY = 1024
@@ -125,13 +125,15 @@ def pack(docs: DataFrame, definition: str, capacity: int = CAPACITY, end: int =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last = Encoder(definition), np.array([end], "<u4").tobytes()
+        encode = whole_text_encoder(definition)
         first_id = TaskContext.get().partitionId() << 36
 
         def documents() -> Iterator[tuple[int, bytes]]:
             for batch in batches:
-                for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                    yield doc_id, encoder(text.as_py() or "") + last
+                doc_ids = iter(batch.column("doc_id").to_pylist())
+                for texts in small_parts(batch.column("text")):
+                    for ids in encode([text or "" for text in texts.to_pylist()]):
+                        yield next(doc_ids), np.array([*ids, end], "<u4").tobytes()
 
         def rows() -> Iterator[tuple]:
             for k, pieces in enumerate(sequences(documents(), capacity)):

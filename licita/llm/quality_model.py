@@ -91,22 +91,24 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> Fact
     return model
 
 
-def fit(labelled: DataFrame, most: int = FITTED_DOCUMENTS) -> FactorisationMachine:
-    """A model of ``quality`` (0 or 1) from at most ``most`` rows with ``doc_id``, ``text`` and
-    ``quality``.  Only these rows' features reach the driver; unlabelled rows are ignored, and
-    without labelled ones every text scores near one half."""
+def fit(docs: DataFrame, labels: DataFrame, most: int = FITTED_DOCUMENTS) -> FactorisationMachine:
+    """A model of ``quality`` (0 or 1) in ``labels`` from the ``text`` of at most ``most`` of its
+    ``doc_id``, chosen from the labels alone, so that texts are read in place.  Only their
+    features reach the driver; rows without a label are ignored, and without labelled ones
+    every text scores near one half."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [text_features(text.as_py()) for text in batch.column("text")]
             features, values = zip(*rows) if rows else ((), ())
             yield pa.RecordBatch.from_arrays([
-                batch.column("quality"), pa.array((f.tobytes() for f in features), pa.binary()),
-                pa.array((v.astype(np.float32).tobytes() for v in values), pa.binary())], ["quality", "features", "shares"])
+                batch.column("place"), batch.column("quality"), pa.array((f.tobytes() for f in features), pa.binary()),
+                pa.array((v.astype(np.float32).tobytes() for v in values), pa.binary())], ["place", "quality", "features", "shares"])
 
-    chosen = (labelled.where("quality IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-              .select(F.col("quality").cast("double").alias("quality"), "text"))
-    rows = chosen.mapInArrow(run, "quality double, features binary, shares binary").collect()
+    chosen = (labels.where("quality IS NOT NULL").select("doc_id", F.col("quality").cast("double"), F.xxhash64("doc_id").alias("place"))
+              .orderBy("place", "quality").limit(most))
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("place", "quality", "text")
+    rows = sorted(texts.mapInArrow(run, "place long, quality double, features binary, shares binary").collect())
     return train([(np.frombuffer(r["features"], np.int32), np.frombuffer(r["shares"], np.float32).astype(float)) for r in rows],
                  np.array([r["quality"] for r in rows]))
 

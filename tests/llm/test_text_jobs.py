@@ -7,6 +7,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 
 from licita.llm import byte_bpe, main_text, packing, quality_model, quality_rules, secret_scan, web_archive
 
@@ -47,12 +48,14 @@ def test_no_document_is_rejected_for_its_language(spark):
 def test_quality_model_learns_structure(spark, no_docs):
     rows = [(k, prose(60, k) if k % 3 else " ".join(w + "$$" for w in prose(60, k).split()), int(k % 3 > 0)) for k in range(300)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality_model.fit(table.where("doc_id < 200"))
+    model = quality_model.fit(table, table.where("doc_id < 200").select("doc_id", "quality"))
     held_out = {r.doc_id: r for r in quality_model.score(table.where("doc_id >= 200"), model).collect()}
     assert sum(held_out[k].predicted == int(k % 3 > 0) for k in held_out) >= 95
     odd = quality_model.score(spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string"), model).collect()
     assert len({r.score for r in odd}) == 1 and 0 <= odd[0].score <= 1
-    assert quality_model.score(no_docs, quality_model.train([], np.empty(0))).count() == 0
+    assert quality_model.score(no_docs, quality_model.fit(no_docs, table.select("doc_id", "quality"))).count() == 0
+    again = quality_model.fit(table.repartition(3), table.where("doc_id < 200").select("quality", "doc_id"))
+    assert (again.vectors == model.vectors).all()
 
 
 def test_pair_interactions_equal_their_sum_over_all_pairs():
@@ -121,8 +124,10 @@ def test_encoding_equals_the_rank_library(spark, docs, no_docs, tokenizers_folde
     encoder = byte_bpe.Encoder(definition)
     random = np.random.default_rng(2)
     texts = ODD_TEXTS + ["".join(random.choice(list("aab -=.\n é漢"), 60)) for _ in range(3000)]
-    for text in texts:
-        assert np.frombuffer(encoder(text), "<u4").tolist() == library.encode_ordinary(text), repr(text)
+    for size in (1, 100):
+        for at in range(0, len(texts), size):
+            part = texts[at:at + size]
+            assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(part))] == library.encode_ordinary_batch(part), part
     rows = byte_bpe.decode(byte_bpe.encode(docs, definition, offsets=True), definition).collect()
     originals = {r[0]: r[1] or "" for r in document_rows()}
     assert len(rows) == len(document_rows())
@@ -132,6 +137,15 @@ def test_encoding_equals_the_rank_library(spark, docs, no_docs, tokenizers_folde
     assert byte_bpe.encode(no_docs, definition).count() == 0
 
 
+def test_both_libraries_give_the_same_ids(tokenizers_folder):
+    with open(os.path.join(tokenizers_folder, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    random = np.random.default_rng(6)
+    texts = ODD_TEXTS + ["".join(map(chr, random.choice([32, 10, 39, 115, 116, 48, 233, 0x3000, 0x4e00, 0x1f600, *range(33, 700)], 50))) for _ in range(2000)]
+    one, other = byte_bpe.Encoder(definition).encode(pa.array(texts)), byte_bpe.whole_text_encoder(definition)(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in one] == other
+
+
 def test_packing_places_each_token_once(spark, docs, no_docs, tokenizers_folder):
     with open(os.path.join(tokenizers_folder, "byte_bpe_50k.json"), encoding="utf-8") as f:
         definition = f.read()
@@ -140,7 +154,7 @@ def test_packing_places_each_token_once(spark, docs, no_docs, tokenizers_folder)
     rows = packing.pack(single, definition).collect()
     for doc_id, text in {r[0]: r[1] or "" for r in document_rows()}.items():
         own = sorted((r for r in rows if r.doc_id == doc_id), key=lambda r: r.start)
-        assert b"".join(bytes(r.ids) for r in own) == encoder(text) + bytes(4)
+        assert b"".join(bytes(r.ids) for r in own) == encoder.encode(pa.array([text]))[0] + bytes(4)
     sequences = {k: sorted((r for r in rows if r.sequence_id == k), key=lambda r: r.offset) for k in {r.sequence_id for r in rows}}
     sizes = [sum(len(r.ids) // 4 for r in s) for s in sequences.values()]
     assert all(r.offset == sum(len(x.ids) // 4 for x in s[:k]) for s in sequences.values() for k, r in enumerate(s))
