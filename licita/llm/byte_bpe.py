@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,9 +22,9 @@ from licita.llm.storage import in_parts
 # Pieces that tokens never reach across.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bytes of words whose ids a task keeps; words of more characters than LONG_WORD are not kept.
-CACHED_BYTES, LONG_WORD = 64 << 20, 100
+CACHED_BYTES, LONG_WORD = 48 << 20, 100
 # Words that are encoded in one call, bytes of text looked at together, and groups gathered at once.
-CALL_WORDS, PART_BYTES, GATHERED = 500, 4 << 20, 1 << 18
+CALL_WORDS, PART_BYTES, GATHERED = 500, 2 << 20, 1 << 18
 
 
 def byte_characters() -> list[str]:
@@ -97,6 +98,8 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
+        # A task has one core, and the library's threads would keep their memory after it.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.sizes = np.array(list(map(len, token_bytes(definition))))

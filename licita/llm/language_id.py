@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from licita.llm.storage import stored
+
 # Letters in a sequence; one space stands for everything between two words.
 LETTERS = 3
 FILTER_ROWS, HASHES = 1 << 18, 3
@@ -122,8 +124,10 @@ def fit(docs: DataFrame, most: int = FITTED_DOCUMENTS) -> LanguageFilter:
     limits = (known.select("lang", "place").withColumn("k", F.row_number().over(first)).where(F.col("k") <= most)
               .groupBy("lang").agg(F.max("place").alias("last")))
     chosen = known.join(F.broadcast(limits), "lang").where(F.col("place") <= F.col("last"))
-    counts = chosen.select("lang", "text").mapInArrow(count, "lang string, sequence long, n long").groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
-    rates = counts.withColumn("rate", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
+    counts = stored(chosen.select("lang", "text").mapInArrow(count, "lang string, sequence long, n long")
+                    .groupBy("lang", "sequence").agg(F.sum("n").alias("n")), "letter-sequences")
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
+    rates = counts.join(F.broadcast(totals), "lang").withColumn("rate", F.col("n") / F.col("total"))
     typical = rates.withColumn("most", F.max("rate").over(Window.partitionBy("sequence"))).where(
         (F.col("rate") >= LEAST_RATE) & (F.col("rate") >= LEAST_SHARE * F.col("most")))
     listed = typical.select("lang", "sequence").toArrow().to_pandas()
