@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from licita import rules
 from licita.operators import base, boamp, decp, gencat, place
 from licita.operators.contracts import CONTRACT_COLUMNS, KEY, contract_columns, missing_key_reason
 from licita.operators.merge import upsert
@@ -29,18 +30,25 @@ DEFAULT_CLOCK = datetime(2026, 1, 1, 0, 0, 0)
 
 @dataclass(frozen=True)
 class Feed:
+    """A contract feed: its required ids, the date that a record was last changed, and which
+    records belong in the contracts table at all."""
+
     table: str
     source: str
     required: tuple[str, ...]
     to_contracts: Callable[[DataFrame], DataFrame]
+    changed: str
+    in_scope: str = "true"
 
 
 FEEDS = {
-    "place_entries": Feed("place_entries", place.SOURCE, place.REQUIRED, place.to_contracts),
-    "gencat_records": Feed("gencat_records", gencat.SOURCE, gencat.REQUIRED, gencat.to_contracts),
-    "boamp_notices": Feed("boamp_notices", boamp.SOURCE, boamp.REQUIRED, boamp.to_contracts),
-    "decp_awards": Feed("decp_awards", decp.SOURCE, decp.REQUIRED, decp.to_contracts),
-    "base_contracts": Feed("base_contracts", base.SOURCE, base.REQUIRED, base.to_contracts),
+    "place_entries": Feed("place_entries", place.SOURCE, place.REQUIRED, place.to_contracts, "updated"),
+    "gencat_records": Feed("gencat_records", gencat.SOURCE, gencat.REQUIRED, gencat.to_contracts, "updated_at"),
+    "boamp_notices": Feed("boamp_notices", boamp.SOURCE, boamp.REQUIRED, boamp.to_contracts, "dateparution",
+                          f"nature IN {rules.BOAMP_KEPT_NATURES}"),
+    "decp_awards": Feed("decp_awards", decp.SOURCE, decp.REQUIRED, decp.to_contracts, "dateNotification", "donneesActuelles"),
+    "base_contracts": Feed("base_contracts", base.SOURCE, base.REQUIRED, base.to_contracts, "dataPublicacao",
+                           "dataPublicacao IS NOT NULL"),
 }
 FEED_BY_SOURCE = {f.source: f for f in FEEDS.values()}
 
@@ -72,10 +80,14 @@ def unified_contracts(spark: SparkSession, root: str, synced_at: datetime = DEFA
     return out
 
 
-def feed_rejects(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Rows of a feed lacking a required id, each with its reason and the record as JSON."""
-    raw = read_table(spark, root, table)
-    reason = missing_key_reason([(c, F.col(c)) for c in FEEDS[table].required])
+def missing_id(table: str) -> Column:
+    """Why a feed's record is rejected; null for one with all required ids."""
+    return missing_key_reason([(c, F.col(c)) for c in FEEDS[table].required])
+
+
+def rejects_of(raw: DataFrame, table: str) -> DataFrame:
+    """Records of a feed lacking a required id, each with its reason and the record as JSON."""
+    reason = missing_id(table)
     return (raw.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
             .select(F.lit(table).alias("feed"), "reject_reason",
                     F.to_json(F.struct(*[F.col(c) for c in raw.columns])).alias("record")))
@@ -86,16 +98,74 @@ def feed_rejects(spark: SparkSession, root: str, table: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+OUTCOMES = ("loaded", "skipped", "rejected")
+
+
+def count_outcomes(raw: DataFrame, feed: str, outcome: Column) -> DataFrame:
+    """One row per outcome, also for those that no record has: ``feed``, ``outcome``, ``records``."""
+    counts = raw.select(outcome.alias("o")).agg(*[F.count_if(F.col("o") == o).alias(o) for o in OUTCOMES])
+    listed = F.array(*[F.struct(F.lit(o).alias("outcome"), F.col(o).alias("records")) for o in OUTCOMES])
+    return counts.select(F.lit(feed).alias("feed"), F.inline(listed))
+
+
+def outcome_of(table: str, within: Column | None = None) -> Column:
+    """What a sync does with a record: skip it as out of scope (or not ``within`` the wanted
+    part), reject it for a missing id, or load it."""
+    wanted = F.coalesce(F.expr(FEEDS[table].in_scope), F.lit(False))
+    if within is not None:
+        wanted = wanted & within
+    return F.when(~wanted, "skipped").when(missing_id(table).isNotNull(), "rejected").otherwise("loaded")
+
+
 def sync_feed(spark: SparkSession, root: str, table: str, warehouse: Warehouse,
               synced_at: datetime = DEFAULT_CLOCK) -> DataFrame:
-    """Merge one landed feed into the warehouse's contracts and return that source's new rows.
+    """Merge one landed feed into the warehouse's contracts and return that source's new rows."""
+    return sync_records(read_table(spark, root, table), table, warehouse, synced_at)
 
-    Rejected rows are kept with their reason; the source code is registered
-    if absent; only the feed's own source partition gets a new version.
+
+def sync_records(raw: DataFrame, table: str, warehouse: Warehouse, synced_at: datetime = DEFAULT_CLOCK,
+                 within: Column | None = None) -> DataFrame:
+    """Merge a feed's records, or those ``within`` a part of them, into the warehouse's contracts.
+
+    Rejected records are kept with their reason, once however often they are synced; how many
+    were loaded, skipped and rejected is kept in ``sync_outcomes``.  The source code is
+    registered if absent, and only the feed's own source partition gets a new version.
     """
     feed = FEEDS[table]
-    warehouse.append_part("rejects", table, feed_rejects(spark, root, table))
-    return merge_batch(warehouse, feed.source, feed_rows(spark, root, table), synced_at)
+    wanted = raw if within is None else raw.where(within)
+    warehouse.write_part("sync_outcomes", table, count_outcomes(raw, table, outcome_of(table, within)))
+    warehouse.add_missing("rejects", table, rejects_of(wanted, table))
+    return merge_batch(warehouse, feed.source, feed.to_contracts(wanted.where(missing_id(table).isNull())), synced_at)
+
+
+def changed_within(table: str, start: str, end: str) -> Column:
+    """Whether a record's change date, as written, lies from ``start`` to ``end``, both included.
+
+    Time and offset do not move the date.  Spanish platform entries without a date always
+    belong to the window, records of the other feeds never do.
+    """
+    day = F.substring(F.col(FEEDS[table].changed).cast("string"), 1, 10).try_cast("date")
+    return F.coalesce(day.between(F.lit(start).cast("date"), F.lit(end).cast("date")), F.lit(table == "place_entries"))
+
+
+def backfill_window(spark: SparkSession, root: str, warehouse: Warehouse, start: str, end: str,
+                    synced_at: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """Sync the records of all five feeds that changed within a range of dates.
+
+    Contracts without a record in the window stay as they are.  The feeds write different
+    partitions, so their loads are submitted side by side.
+    """
+    for feed in FEEDS.values():
+        warehouse.register_source(feed.source)
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        list(pool.map(lambda table: sync_records(read_table(spark, root, table), table, warehouse, synced_at,
+                                                 changed_within(table, start, end)), FEEDS))
+    return warehouse.read("contracts")
+
+
+def backfill_contract_window(spark: SparkSession, root: str, start: str = "2024-01-01", end: str = "2024-12-31") -> DataFrame:
+    """Contracts from the records of one date range, loaded into a new warehouse."""
+    return backfill_window(spark, root, Warehouse(spark, scratch(spark, "backfill")), start, end).select(*KEY, "status")
 
 
 def merge_batch(warehouse: Warehouse, source: str, rows: DataFrame,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from licita.operators import registry
+from licita.plans.contracts import FEEDS, count_outcomes, outcome_of
 from licita.plans.workspace import scratch
 from licita.sources.tables import read_table
 from licita.sources.warehouse import Warehouse
@@ -68,12 +69,13 @@ def asset_rows(assets: DataFrame) -> DataFrame:
     return assets.select(F.col("id").alias("asset_id"), "asset_type", "locality_id", "ca", "metadata")
 
 
-def load_counts(rows: DataFrame, localities: DataFrame) -> DataFrame:
-    """Rows loaded and rows skipped (a commune with no locality)."""
-    kept = registry.link_communes(rows, localities).select("sheet_row").withColumn("_kept", F.lit(True))
-    return (rows.select("sheet_row").join(kept, "sheet_row", "left")
-            .groupBy(F.when(F.col("_kept"), F.lit("loaded")).otherwise(F.lit("skipped: no locality"))
-                     .alias("outcome")).agg(F.count(F.lit(1)).alias("rows")))
+def service_outcomes(rows: DataFrame, localities: DataFrame) -> DataFrame:
+    """How many service rows a load keeps and how many it skips: communes without a locality."""
+    codes = (localities.where("country = 'FR'").select(F.trim("municipality_code").alias("_insee")).distinct()
+             .withColumn("_known", F.lit(True)))
+    marked = rows.withColumn("_insee", F.trim("insee")).join(codes, "_insee", "left")
+    lost = (F.trim("type_collectivite") == "Commune") & F.col("_known").isNull()
+    return count_outcomes(marked, "sispea_services", F.when(lost, "skipped").otherwise("loaded"))
 
 
 def load_sispea_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -118,3 +120,12 @@ def create_warehouse(spark: SparkSession, root: str, location: str | None = None
                           ("companies_groups", "firm_groups"), ("companies_groups_memberships", "group_members")):
         wh.seed(table, read_table(spark, root, source), key="id")
     return wh.summary()
+
+
+def audit_feed_syncs(spark: SparkSession, root: str) -> DataFrame:
+    """How many records of each contract feed and of the water services a full sync loads,
+    skips and rejects.  Each feed is scanned once, for the few columns that decide."""
+    out = service_outcomes(*_inputs(spark, root))
+    for table in FEEDS:
+        out = out.unionByName(count_outcomes(read_table(spark, root, table), table, outcome_of(table)))
+    return out

@@ -45,10 +45,11 @@ TABLE_SCHEMAS = {
     "ref_asset_types": "code string, label string",
     "ref_cpv_codes": "code string, description string",
     "rejects": "feed string, reject_reason string, record string",
+    "sync_outcomes": "feed string, outcome string, records bigint",
 }
 
 # Tables stored as one versioned folder per value of their partition column.
-PARTITIONED = {"contracts": "source", "rejects": "feed"}
+PARTITIONED = {"contracts": "source", "rejects": "feed", "sync_outcomes": "feed"}
 
 SEEDS = {
     "ref_source": list(rules.SOURCES.items()),
@@ -159,6 +160,12 @@ class Warehouse:
         path = os.path.join(self._dir("contracts", source), f"version={vs[-1]}")
         return self.spark.read.parquet(path).withColumn("source", F.lit(source))
 
+    def add_missing(self, table: str, part: str, df: DataFrame) -> DataFrame:
+        """A new version of one partition with those of ``df``'s rows that it lacks; a row that
+        ``df`` holds several times is kept as often.  Adding the same rows again changes nothing."""
+        current = self.read(table).where(F.col(PARTITIONED[table]) == part)
+        return self.append_part(table, part, df.select(*current.columns).exceptAll(current))
+
     def append_part(self, table: str, part: str, df: DataFrame) -> DataFrame:
         """A new version of one partition holding its current rows plus ``df``'s."""
         current = self.read(table).where(F.col(PARTITIONED[table]) == part)
