@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from licita.functions.text import blank_to_null, strip_ws
 from licita.operators.contracts import KEY
 
 SUM_TYPE = "decimal(38,2)"
@@ -46,6 +47,22 @@ def group_share_by_country(contracts: DataFrame, firms: DataFrame, members: Data
             .select("country", "group_id", "weighted_value", share.alias("share_pct")))
 
 
+def normal_name(name: Column) -> Column:
+    """A name as it is compared: trimmed, lower case, one space for every run of white space."""
+    return F.regexp_replace(F.lower(strip_ws(name)), r"(?U)[\s\x1c-\x1f]+", " ")
+
+
+def propose_links(contracts: DataFrame, firms: DataFrame) -> DataFrame:
+    """Awardees that are no firm's exact name, with their contracts and value and the firm whose
+    name is the same once both are in normal form (the lowest id of several; null if none)."""
+    totals = (contracts.withColumn("awardee", blank_to_null("awardee", extra=())).where("awardee IS NOT NULL").groupBy("awardee")
+              .agg(F.count(F.lit(1)).alias("contracts"), F.sum("award_value").cast(SUM_TYPE).alias("award_total")))
+    unknown = totals.join(firms.select(F.col("name").alias("awardee")), "awardee", "left_anti")
+    known = firms.groupBy(normal_name(F.col("name")).alias("normal")).agg(F.min("id").alias("firm_id"))
+    return (unknown.withColumn("normal", normal_name(F.col("awardee"))).join(known, "normal", "left")
+            .select("awardee", "contracts", "award_total", "firm_id"))
+
+
 def venture_shares(firms: DataFrame, overrides: DataFrame | None = None) -> DataFrame:
     """Equal shares of the parties of joint-venture firms named 'UTE A - B - C'.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from licita import rules
 from licita.functions.dates import serial_day
 from licita.functions.text import blank_to_null, lookup
-from licita.operators.common import first_per_key
+from licita.operators.common import first_per_key, rank_within
 
 LAYOUT_TYPES = {"AEP": "water_network", "AC": "sewer_network"}
 MANAGEMENT_TYPES = {"Régie": "public", "Délégation": "private"}
@@ -112,7 +112,7 @@ def services_to_assets(rows: DataFrame, localities: DataFrame) -> DataFrame:
     Columns: asset id, natural key, asset fields (ca, metadata) and operator fields.
     """
     located = link_communes(rows, localities)
-    norm = normalize_services(located, "locality_id", asset_metadata(located).alias("metadata"))
+    norm = normalize_services(located, "locality_id", asset_metadata(located).alias("metadata"), _count(F.col("pop")).alias("population_served"))
     keyed = norm.withColumn("asset_id", asset_id(F.col("locality_id"), F.col("asset_type"),
                                                  F.col("sispea_id"), F.col("entity_name")))
     return first_per_key(keyed, ["asset_id"], [F.col("sheet_row").desc()])
@@ -169,6 +169,27 @@ def upsert_operators(operators: DataFrame, new: DataFrame) -> DataFrame:
     return operators.join(new.select("asset_id"), "asset_id", "left_anti").unionByName(new.select(*operators.columns))
 
 
+def operator_shares(services: DataFrame) -> DataFrame:
+    """Services run and people served by each operator, its share of all people served by assets
+    of the type, and its place among them (equal ones by name)."""
+    per = services.where("operator IS NOT NULL").groupBy("asset_type", "operator").agg(
+        F.count(F.lit(1)).alias("services"), F.coalesce(F.sum("population_served"), F.lit(0)).cast("long").alias("population_served"))
+    total = per.groupBy("asset_type").agg(F.sum("population_served").alias("everyone"))
+    ranked = rank_within(per, "asset_type", [F.desc("population_served"), F.asc("operator")], "position")
+    return ranked.join(total, "asset_type").select("asset_type", "operator", "services", "population_served",
+                                                   F.try_divide("population_served", "everyone").alias("share"), "position")
+
+
+def expiring_services(services: DataFrame, localities: DataFrame, as_of: str, months: int) -> DataFrame:
+    """Privately run services whose contract ends within some months from a day on."""
+    first = F.lit(as_of).cast("date")
+    ending = services.where((F.col("management_type") == "private") & (F.col("end_date") >= first)
+                            & (F.col("end_date") < F.add_months(first, months)))
+    towns = localities.select(F.col("id").alias("locality_id"), F.col("name").alias("municipality"))
+    return ending.join(towns, "locality_id", "left").select(
+        "asset_type", "locality_id", "sispea_id", "entity_name", "municipality", "operator", "end_date", "population_served")
+
+
 def default_assets(localities: DataFrame, existing: DataFrame | None = None,
                    types: Sequence[str] = rules.DEFAULT_ASSET_TYPES) -> DataFrame:
     """Every locality with one asset of each default type; an existing asset of the pair is kept.

@@ -35,10 +35,13 @@ def _auto_tag(df: DataFrame, tag: str) -> DataFrame:
                      F.lit(False).alias("manually_set"))
 
 
+def has_water_cpv() -> Column:
+    return F.exists(F.coalesce("cpv_codes", F.array().cast("array<string>")), water_cpv)
+
+
 def tag_by_cpv(contracts: DataFrame, tag: str = "water") -> DataFrame:
     """Automatic tag for contracts with at least one included, non-excluded CPV code."""
-    hit = F.exists(F.coalesce("cpv_codes", F.array().cast("array<string>")), water_cpv)
-    return _auto_tag(contracts.where(hit), tag)
+    return _auto_tag(contracts.where(has_water_cpv()), tag)
 
 
 def _contains_ci(c: Column, words: Sequence[str]) -> Column:
@@ -56,13 +59,26 @@ def _contains_cs(c: Column, words: Sequence[str]) -> Column:
     return F.coalesce(out, F.lit(False))
 
 
-def tag_by_keyword(contracts: DataFrame, tag: str = "water") -> DataFrame:
-    """Automatic tag from title and authority keywords; acronyms match in capitals only."""
+def names_water() -> Column:
+    """Whether title or authority hold a water keyword; acronyms match in capitals only."""
     title, authority = F.col("contract_title"), F.col("contracting_authority")
-    hit = (_contains_ci(title, rules.WATER_TITLE_WORDS) | _contains_cs(title, rules.WATER_TITLE_ACRONYMS)
-           | _contains_ci(authority, rules.WATER_AUTHORITY_WORDS)
-           | _contains_cs(authority, rules.WATER_AUTHORITY_ACRONYMS))
-    return _auto_tag(contracts.where(hit), tag)
+    return (_contains_ci(title, rules.WATER_TITLE_WORDS) | _contains_cs(title, rules.WATER_TITLE_ACRONYMS)
+            | _contains_ci(authority, rules.WATER_AUTHORITY_WORDS)
+            | _contains_cs(authority, rules.WATER_AUTHORITY_ACRONYMS))
+
+
+def tag_by_keyword(contracts: DataFrame, tag: str = "water") -> DataFrame:
+    """Automatic tag from title and authority keywords."""
+    return _auto_tag(contracts.where(names_water()), tag)
+
+
+def tagged_water(contracts: DataFrame, tags: DataFrame | None = None, tag: str = "water") -> DataFrame:
+    """The contracts that carry ``tag`` in a tag table, or without one those that the automatic
+    water rules tag: by CPV on the Spanish platform, by keyword in the Catalan records.  The rules
+    read the contract itself, so they need no join."""
+    if tags is None:
+        return contracts.where(F.when(F.col("source") == "ES_PLACE", has_water_cpv()).when(F.col("source") == "ES_GENCAT", names_water()))
+    return contracts.join(tags.where(F.col("tag") == tag).select(*KEY), list(KEY), "left_semi")
 
 
 def merge_tags(existing: DataFrame, new: DataFrame) -> DataFrame:
@@ -81,13 +97,11 @@ def water_title(title: Column) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def water_concessions(contracts: DataFrame, tags: DataFrame, tag: str = "water") -> DataFrame:
-    """Service concessions, awarded or formalized, tagged ``tag``, whose title names a water service."""
-    tagged = tags.where(F.col("tag") == tag).select(*KEY)
-    return (contracts.where(F.col("is_concession") & (F.col("contract_nature") == "services")
-                            & F.col("status").isin("awarded", "formalized")
-                            & water_title(F.col("contract_title")))
-            .join(tagged, list(KEY), "left_semi"))
+def water_concessions(contracts: DataFrame, tags: DataFrame | None = None) -> DataFrame:
+    """Service concessions, awarded or formalized, tagged water, whose title names a water service."""
+    named = contracts.where(F.col("is_concession") & (F.col("contract_nature") == "services")
+                            & F.col("status").isin("awarded", "formalized") & water_title(F.col("contract_title")))
+    return tagged_water(named, tags)
 
 
 def words(c: Column) -> Column:

@@ -46,12 +46,12 @@ def spanish_contracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def water_concession_candidates(spark: SparkSession, root: str) -> DataFrame:
-    found = tagging.water_concessions(spanish_contracts(spark, root), water_tags(spark, root))
+    found = tagging.water_concessions(spanish_contracts(spark, root))
     return found.select(*KEY, "contract_title", "awardee")
 
 
 def water_tagged_value_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.tagged_value_by_country(spanish_contracts(spark, root), water_tags(spark, root))
+    return analytics.value_by_country(tagging.tagged_water(spanish_contracts(spark, root)))
 
 
 # ---------------------------------------------------------------------------
@@ -77,6 +77,14 @@ def authority_award_totals(spark: SparkSession, root: str) -> DataFrame:
     return analytics.authority_award_totals(unified_contracts(spark, root))
 
 
+def authority_competition(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.authority_competition(unified_contracts(spark, root))
+
+
+def propose_company_links(spark: SparkSession, root: str) -> DataFrame:
+    return companies.propose_links(unified_contracts(spark, root), read_table(spark, root, "firms"))
+
+
 def awards_by_source_month(spark: SparkSession, root: str) -> DataFrame:
     return analytics.awards_by_source_month(unified_contracts(spark, root))
 

@@ -20,9 +20,9 @@ from licita import rules
 from licita.operators import base, boamp, decp, gencat, place
 from licita.operators.contracts import CONTRACT_COLUMNS, KEY, contract_columns, missing_key_reason
 from licita.operators.merge import upsert
-from licita.plans.workspace import scratch
+from licita.plans.workspace import scratch, staged
 from licita.sources.tables import read_table
-from licita.sources.warehouse import Warehouse
+from licita.sources.warehouse import Warehouse, bucket_of
 
 # The clock used when a job is not given one, so that results repeat.
 DEFAULT_CLOCK = datetime(2026, 1, 1, 0, 0, 0)
@@ -170,11 +170,16 @@ def backfill_contract_window(spark: SparkSession, root: str, start: str = "2024-
 
 def merge_batch(warehouse: Warehouse, source: str, rows: DataFrame,
                 synced_at: datetime = DEFAULT_CLOCK) -> DataFrame:
-    """Upsert normalised rows of one source into the warehouse; write that source's new version.
+    """Upsert normalised rows of one source into the warehouse and return the source's new rows.
 
-    The source code is registered if absent.  Returns the source's new rows.
+    Only the buckets that the rows fall in are read and written again.  The source code is
+    registered if absent.
     """
-    merged = upsert(warehouse.read_source(source, with_order=True), rows, synced_at)
+    touched: list[int] = []
+    if warehouse.newest_buckets(source):
+        rows = staged(rows, "batch")
+        touched = [r[0] for r in rows.select(bucket_of()).distinct().collect()]
+    merged = upsert(warehouse.read_buckets(source, touched), rows, synced_at)
     warehouse.register_source(source)
     return warehouse.write_source(merged, source)
 

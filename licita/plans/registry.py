@@ -85,6 +85,15 @@ def load_sispea_registry(spark: SparkSession, root: str) -> DataFrame:
                            "operator", "contract_type", "start_date", "end_date")
 
 
+def water_operator_shares(spark: SparkSession, root: str) -> DataFrame:
+    return registry.operator_shares(registry.services_to_assets(*_inputs(spark, root)))
+
+
+def expiring_water_services(spark: SparkSession, root: str, as_of: str = "2026-01-01", months: int = 24) -> DataFrame:
+    rows, localities = _inputs(spark, root)
+    return registry.expiring_services(registry.services_to_assets(rows, localities), localities, as_of, months)
+
+
 def registry_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     rows, localities = _inputs(spark, root)
     wh = Warehouse(spark, scratch(spark, "registry"))

@@ -4,15 +4,20 @@ Plain Parquet has no transactional MERGE, and a job must not overwrite what
 it reads.  Each table (and, for ``contracts``, each source) is therefore
 written as a new numbered version folder; readers take the newest version
 that finished (has ``_SUCCESS``).  A single writer per table is assumed.
+
+Contracts are also dealt to buckets by their id.  A version of a source holds
+only the buckets that its sync touched, and readers take the newest of each,
+so folding a small batch into a large table rewrites little of it.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from licita import rules
@@ -64,6 +69,14 @@ SEEDS = {
     "ref_asset_types": list(rules.ASSET_TYPES.items()),
 }
 
+# Buckets of each source's contracts; a warehouse keeps the number it was begun with.
+BUCKETS = 16
+
+
+def bucket_of() -> Column:
+    return F.pmod(F.xxhash64("source_id"), F.lit(BUCKETS)).cast("int")
+
+
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
@@ -93,15 +106,25 @@ class Warehouse:
                 out.append(int(m.group(1)))
         return sorted(out)
 
-    def _parts(self, table: str) -> list[str]:
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._dir(table))
+    def _values(self, folder: str, column: str) -> list[str]:
+        """Values of a partition column that have a folder."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
         fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if not fs.exists(path):
             return []
-        prefix = f"{PARTITIONED[table]}="
-        return sorted(st.getPath().getName()[len(prefix):] for st in fs.listStatus(path)
-                      if st.getPath().getName().startswith(prefix))
+        names = [st.getPath().getName() for st in fs.listStatus(path)]
+        return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+
+    def _parts(self, table: str) -> list[str]:
+        return self._values(self._dir(table), PARTITIONED[table])
+
+    def newest_buckets(self, source: str) -> dict[int, str]:
+        """The folder that holds the newest version of each bucket of a source's contracts."""
+        folder, newest = self._dir("contracts", source), {}
+        for version in self._versions(folder):
+            path = os.path.join(folder, f"version={version}")
+            newest |= {int(b): os.path.join(path, f"bucket={b}") for b in self._values(path, "bucket")}
+        return newest
 
     # -- reading ----------------------------------------------------------
     def read(self, table: str) -> DataFrame:
@@ -118,10 +141,12 @@ class Warehouse:
             no_source = ", ".join(p for p in schema.split(", ") if not p.startswith(pcol + " "))
             parts = []
             for part in self._parts(table):
-                vs = self._versions(self._dir(table, part))
-                if vs:
-                    path = os.path.join(self._dir(table, part), f"version={vs[-1]}")
-                    parts.append(self.spark.read.schema(no_source).parquet(path)
+                if table == "contracts":
+                    paths = list(self.newest_buckets(part).values())
+                else:
+                    paths = [os.path.join(self._dir(table, part), f"version={v}") for v in self._versions(self._dir(table, part))[-1:]]
+                if paths:
+                    parts.append(self.spark.read.schema(no_source).parquet(*paths)
                                  .withColumn(pcol, F.lit(part)).select(*names))
             if not parts:
                 return self.spark.createDataFrame([], schema)
@@ -146,19 +171,18 @@ class Warehouse:
         return stored.select(*base.columns, *[F.col(c) if c in stored.columns else F.lit(None).alias(c)
                                                for c in extra])
 
-    def read_source(self, source: str, with_order: bool = False) -> DataFrame:
-        """The newest complete version of one source's contracts.
+    def read_source(self, source: str) -> DataFrame:
+        """The newest version of one source's contracts."""
+        return self.read("contracts").where(F.col("source") == source)
 
-        With ``with_order`` the stored merge-order column is included (as the
-        files hold it); the table's readers never see it.
-        """
-        if not with_order:
-            return self.read("contracts").where(F.col("source") == source)
-        vs = self._versions(self._dir("contracts", source))
-        if not vs:
+    def read_buckets(self, source: str, buckets: Iterable[int]) -> DataFrame:
+        """Some buckets of a source's contracts, with the stored merge-order column that the
+        table's readers never see."""
+        newest = self.newest_buckets(source)
+        paths = [newest[b] for b in buckets if b in newest]
+        if not paths:
             return self.spark.createDataFrame([], TABLE_SCHEMAS["contracts"])
-        path = os.path.join(self._dir("contracts", source), f"version={vs[-1]}")
-        return self.spark.read.parquet(path).withColumn("source", F.lit(source))
+        return self.spark.read.parquet(*paths).withColumn("source", F.lit(source))
 
     def add_missing(self, table: str, part: str, df: DataFrame) -> DataFrame:
         """A new version of one partition with those of ``df``'s rows that it lacks; a row that
@@ -187,8 +211,15 @@ class Warehouse:
         return self.read(table).where(F.col(PARTITIONED[table]) == part)
 
     def write_source(self, df: DataFrame, source: str) -> DataFrame:
-        """Write a new version of one source's contracts only; other sources are untouched."""
-        return self.write_part("contracts", source, df)
+        """Write a new version of those buckets of a source's contracts that ``df`` has rows of.
+
+        Other buckets and sources keep their files, so ``df`` must hold its buckets whole.
+        """
+        folder = self._dir("contracts", source)
+        version = (self._versions(folder) or [0])[-1] + 1
+        (df.drop("source").withColumn("bucket", bucket_of()).repartition("bucket").write.partitionBy("bucket")
+         .mode("errorifexists").parquet(os.path.join(folder, f"version={version}")))
+        return self.read_source(source)
 
     def create(self, threads: int = 8) -> dict[str, DataFrame]:
         """Create every table empty, then seed the code lists (existing tables are kept).

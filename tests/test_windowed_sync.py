@@ -35,6 +35,18 @@ def test_a_window_leaves_other_contracts_untouched(spark, tmp_dir):
     assert warehouse.read("rejects").count() == 1  # the same record without an id, synced twice
 
 
+def test_a_small_batch_keeps_the_files_of_other_buckets(spark, tmp_dir):
+    warehouse = Warehouse(spark, os.path.join(tmp_dir, "warehouse"))
+    contracts.sync_records(base_rows(spark, *((k, 2023, "2023-05-01", 1.0) for k in range(200))), "base_contracts", warehouse)
+    before = warehouse.newest_buckets("PT_BASE")
+    for _ in range(2):
+        contracts.sync_records(base_rows(spark, (7, 2024, "2024-05-01", 5.0)), "base_contracts", warehouse)
+    after = warehouse.newest_buckets("PT_BASE")
+    assert len(before) > 10 and sum(after[b] != before[b] for b in before) == 1 and after.keys() == before.keys()
+    got = {r.source_id: float(r.award_value) for r in warehouse.read("contracts").collect()}
+    assert got == {str(k): 5.0 if k == 7 else 1.0 for k in range(200)}
+
+
 def test_windows_take_dates_as_written(spark):
     days = ["2024-01-01T23:59:59-12:00", "2024-12-31", "2023-12-31T23:59:59Z", "2025-01-01", None, "soon"]
     rows = spark.createDataFrame([(d, d, d) for d in days], "updated string, updated_at string, dateparution string")
