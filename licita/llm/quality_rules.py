@@ -9,6 +9,7 @@ documents, measured by the Jensen-Shannon distance.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -28,9 +29,8 @@ COMMON_WORDS = {
 }
 VOCABULARY = sorted({w for words in COMMON_WORDS.values() for w in words})
 
-# Words counted for a language without a list, and the documents that it needs for that.
+# Words counted for a language without a list.
 LISTED = 16
-LEAST_DOCUMENTS = 20
 # Documents with fewer have too uneven a distribution to be judged by it.
 LEAST_CHARS = 200
 LEAST_WORDS = 80
@@ -76,10 +76,9 @@ def by_language(values: dict[str, list]) -> Column:
 
 
 def frequent_words(docs: DataFrame) -> dict[str, list[str]]:
-    """The most frequent words of each language that has no list but enough documents.  One
-    row per language reaches the driver."""
-    langs = [r.lang for r in docs.where(~F.col("lang").isin(*COMMON_WORDS)).groupBy("lang").count()
-             .where(F.col("count") >= LEAST_DOCUMENTS).select("lang").collect()]
+    """The most frequent words of each language that has no list.  One row per language reaches
+    the driver."""
+    langs = [r.lang for r in docs.where(~F.col("lang").isin(*COMMON_WORDS)).select("lang").distinct().collect()]
     if not langs:
         return {}
     words = docs.where(F.col("lang").isin(*langs)).select("lang", let(_words(F.col("text")), lambda w: F.when(
@@ -163,20 +162,36 @@ def jensen_shannon(counts: Column, reference: Column) -> Column:
     return F.when(total > 0, let(total, divergence)).otherwise(1.0)
 
 
-def judge(docs: DataFrame) -> DataFrame:
+@dataclass
+class References:
+    """What each language looks like: its frequent words, where it has no list, and histograms."""
+
+    frequent: dict[str, list[str]]
+    histograms: dict[str, Row]
+
+
+def fit_references(docs: DataFrame) -> References:
+    """References of all languages in ``docs``, to judge this and later collections by."""
+    frequent = frequent_words(docs)
+    return References(frequent, language_references(stored(count_features(docs, frequent), "quality-counts"), frequent))
+
+
+def judge(docs: DataFrame, references: References | None = None) -> DataFrame:
     """One row per row of ``docs`` (``doc_id``, ``text``, ``lang``) with its counts and verdict.
 
+    With ``references`` a document's verdict depends on nothing else; without them they are
+    taken from ``docs``.
+
     ``base_failed``: under 20 words, or over 30 % of the words in repeated passages.
     ``class_distance`` and ``word_distance`` are the distances to the nearest of the listed
     languages and the document's own; null where the document is too short to be judged by
-    them.  ``word_distance`` is also null where too little is known of the document's language.
-    ``kept`` is false if a rule fails.  Without any language to compare with, only the
-    basic rules decide.
+    them, or its language is unknown or has no reference.  ``kept`` is false if a rule fails;
+    where the distances are null, only the basic rules decide.
     """
-    frequent = frequent_words(docs)
+    frequent = references.frequent if references else frequent_words(docs)
     counts = stored(count_features(docs, frequent), "quality-counts")
-    references = language_references(counts, frequent)
-    listed, others = ({k: r for k, r in references.items() if (k in COMMON_WORDS) == known} for known in (True, False))
+    histograms = references.histograms if references else language_references(counts, frequent)
+    listed, others = ({k: r for k, r in histograms.items() if (k in COMMON_WORDS) == known} for known in (True, False))
 
     def nearest(histogram: str, own: str) -> Column:
         distances = [jensen_shannon(F.col(histogram), F.array(*map(F.lit, shares(r[histogram])))) for r in listed.values()]
@@ -185,8 +200,8 @@ def judge(docs: DataFrame) -> DataFrame:
                 by_language({k: shares(r[own]) for k, r in others.items()}), lambda r: jensen_shannon(F.col(own), r))))
         return F.array_min(F.array(*distances)) if distances else F.lit(0.0)
 
-    known = F.col("lang").isin(*references) if references else F.lit(False)
-    return (counts.withColumn("class_distance", F.when(F.col("chars") >= LEAST_CHARS, nearest("classes", "classes")))
+    known = F.col("lang").isin(*histograms) if histograms else F.lit(False)
+    return (counts.withColumn("class_distance", F.when((F.col("chars") >= LEAST_CHARS) & known, nearest("classes", "classes")))
             .withColumn("word_distance", F.when((F.col("n_words") >= LEAST_WORDS) & known, nearest("common", "own")))
             .withColumn("kept", ~F.col("base_failed")
                         & (F.coalesce("class_distance", F.lit(0.0)) <= MOST_CLASS_DISTANCE)

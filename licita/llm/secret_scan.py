@@ -30,7 +30,7 @@ WEAK = {
 # The part that each kind plays in a credential, and the parts that must stand near a weak one.
 PLAYS = {"assign": "secret", "access": "identity", "hex": "secret", "identifier": "identity", "random": "secret",
          "endpoint": "place"}
-NEEDS = {"identifier": ({"secret"},), "random": ({"identity"}, {"place"}), "endpoint": ({"identity", "secret"},)}
+NEEDS = {"identifier": {"secret"}, "random": {"identity"}, "endpoint": {"identity", "secret"}}
 KINDS = [*CERTAIN, *WEAK]
 SCOPE = 200
 
@@ -45,18 +45,26 @@ def certain_spans(text: str) -> list[tuple[int, int, str]]:
 def linked_spans(text: str, certain: list[tuple[int, int, str]], scope: int = SCOPE) -> list[tuple[int, int, str]]:
     """Weak spans whose complementary parts lie within ``scope`` characters.
 
-    The starts and ends of each part are sorted once; a weak span then counts its partners
-    by binary search, so a text full of candidates costs no more than sorting them.
+    The path of an address is part of the address: a random-looking one is no secret, unless it
+    stands before the host's '@'.  The starts and ends of each part are sorted once; a weak span
+    then counts its partners by binary search, so a text full of candidates costs no more than
+    sorting them.
     """
     weak = [(m.start(), m.end(), kind) for kind, pattern in WEAK.items() for m in pattern.finditer(text)]
+    addresses = [(s, e) for s, e, kind in weak if kind == "endpoint"]
+
+    def in_address(start: int, end: int) -> bool:
+        k = bisect_right(addresses, (start, len(text))) - 1
+        return k >= 0 and start < addresses[k][1] and text[end:end + 1] != "@"
+
+    weak = [(s, e, kind) for s, e, kind in weak if kind != "random" or not in_address(s, e)]
     starts, ends = ({part: sorted(span[k] for span in certain + weak if PLAYS[span[2]] == part)
                      for part in ("identity", "secret", "place")} for k in (0, 1))
 
     def near(part: str, start: int, end: int) -> bool:
         return bisect_right(starts[part], end + scope) > bisect_left(ends[part], start - scope)
 
-    return [(s, e, kind) for s, e, kind in weak
-            if any(all(near(part, s, e) for part in parts) for parts in NEEDS[kind])]
+    return [(s, e, kind) for s, e, kind in weak if all(near(part, s, e) for part in NEEDS[kind])]
 
 
 def find_spans(text: str, scope: int = SCOPE) -> list[tuple[int, int, str]]:

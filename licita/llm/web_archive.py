@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ SEGMENT_BYTES = 1 << 20
 LEAST_SHARED_BYTES = 1000
 END_OF_RECORD = "\r\n\r\n"
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-PAGE = "urn:page:"
+UUID = r"<urn:uuid:([0-9a-f-]+)>"
 
 
 def record_start(archive_id: str) -> str:
@@ -56,39 +57,42 @@ def segments(payload: bytes, size: int) -> Iterator[tuple[int, bytes, bool, str,
         yield number, part, end == len(payload), digest.hexdigest(), end
 
 
-def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> str:
+def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES, written: datetime | None = None) -> str:
     """Write a record for each row of ``pages`` (``page_id``, ``url``, ``html``) to new archives
     in ``path``; returns the archives' id, which readers need.
 
     Of pages with an equal payload the one with the largest id is the ``response``, the
     others are ``revisit`` records that refer to it and hold no payload.  Null pages have an
-    empty payload.  Rows that repeat an id are written each.
+    empty payload.  Rows that repeat an id are written each, under record ids of their own.
+    ``written`` is the date of all records, by default now.
     """
     archive_id = str(uuid.uuid4())
     start = record_start(archive_id)
+    date = f"WARC-Date: {(written or datetime.now(timezone.utc)):%Y-%m-%dT%H:%M:%SZ}"
 
     def record(kind: str, name: str, url: str | None, fields: list[str], block: bytes) -> str:
-        head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <{name}>", *fields, f"Content-Length: {len(block)}"]
+        head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:uuid:{name}>", date, *fields, f"Content-Length: {len(block)}"]
         head += [f"WARC-Target-URI: {' '.join(url.split())}"] if url else []
         return start + "\r\n".join(head) + END_OF_RECORD + block.decode()
 
     def records(page_id: int | None, url: str | None, html: str | None, refers_to: int | None) -> Iterator[str]:
-        name, payload = f"{PAGE}{'' if page_id is None else page_id}", (html or "").encode()
+        name, payload = str(uuid.uuid4()), (html or "").encode()
+        page = [] if page_id is None else [f"X-Page-ID: {page_id}"]
         if refers_to is not None:
             yield record("revisit", name, url, [
-                f"WARC-Refers-To: <{PAGE}{refers_to}>", f"WARC-Payload-Digest: sha1:{hashlib.sha1(payload).hexdigest()}",
+                *page, f"X-Refers-To-Page: {refers_to}", f"WARC-Payload-Digest: sha1:{hashlib.sha1(payload).hexdigest()}",
                 f"X-Payload-Length: {len(payload)}", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"], b"")
             return
         for number, part, last, digest, length in segments(payload, segment_bytes):
-            fields = [f"WARC-Payload-Digest: sha1:{digest}"] if last else [f"X-Payload-Digest-So-Far: sha1:{digest}"]
+            fields = [*page, f"WARC-Payload-Digest: sha1:{digest}" if last else f"X-Payload-Digest-So-Far: sha1:{digest}"]
             if number > 1 or not last:
                 fields.append(f"WARC-Segment-Number: {number}")
             if number == 1:
                 yield record("response", name, url, ["Content-Type: application/http; msgtype=response", *fields],
                              HTTP_HEAD.encode() + part)
             else:
-                fields += [f"WARC-Segment-Origin-ID: <{name}>"] + [f"WARC-Segment-Total-Length: {length + len(HTTP_HEAD)}"] * last
-                yield record("continuation", f"{name}:{number}", url, fields, part)
+                fields += [f"WARC-Segment-Origin-ID: <urn:uuid:{name}>"] + [f"WARC-Segment-Total-Length: {length + len(HTTP_HEAD)}"] * last
+                yield record("continuation", str(uuid.uuid4()), url, fields, part)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,12 +101,17 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
                     yield pa.RecordBatch.from_arrays([pa.array([text], pa.string())], ["value"])
 
     rows = pages.select("page_id", "url", "html").join(find_revisits(pages), "page_id", "left")
-    rows.mapInArrow(write, "value string").write.option("lineSep", END_OF_RECORD).text(path)
+    # The record that describes the archive and that all others name.
+    block = "software: licita\r\nformat: WARC File Format 1.1\r\n"
+    about = "\r\n".join(["WARC/1.1", "WARC-Type: warcinfo", f"WARC-Record-ID: <urn:uuid:{archive_id}>", date,
+                         "Content-Type: application/warc-fields", f"Content-Length: {len(block)}"]) + END_OF_RECORD + block
+    described = pages.sparkSession.createDataFrame([(about,)], "value string")
+    described.unionByName(rows.mapInArrow(write, "value string")).write.option("lineSep", END_OF_RECORD).text(path)
     return archive_id
 
 
 def read_records(spark: SparkSession, path: str, archive_id: str) -> DataFrame:
-    """Every record of the archives: page, type, segment number, the header's own statements
+    """Every page's records in the archives: page, first record's id, type, segment number, the header's own statements
     and the payload bytes that the record holds."""
     text = spark.read.option("lineSep", record_start(archive_id)).text(path).where("value <> ''")
     head = F.substring_index("value", END_OF_RECORD, 1)
@@ -113,12 +122,13 @@ def read_records(spark: SparkSession, path: str, archive_id: str) -> DataFrame:
 
     body = F.col("value").cast("binary").substr(F.octet_length("head") + len(END_OF_RECORD) + 1, F.col("length"))
     rows = text.withColumn("head", head).withColumn("length", field("Content-Length").cast("int"))
-    return rows.select(
-        field("WARC-Record-ID", rf"<{PAGE}(\d*)[:\d]*>").cast("long").alias("page_id"),
+    return rows.where(~F.col("head").contains("WARC-Type: warcinfo\r\n")).select(
+        field("X-Page-ID").cast("long").alias("page_id"),
+        F.coalesce(field("WARC-Segment-Origin-ID", UUID), field("WARC-Record-ID", UUID)).alias("origin"),
         field("WARC-Type").alias("record_type"),
         F.coalesce(field("WARC-Segment-Number").cast("int"), F.lit(1)).alias("segment"),
         field("WARC-Segment-Number").isNotNull().alias("segmented"),
-        field("WARC-Refers-To", rf"<{PAGE}(\d+)>").cast("long").alias("refers_to"),
+        field("X-Refers-To-Page").cast("long").alias("refers_to"),
         field("WARC-Payload-Digest", "sha1:(.*)").alias("stated_digest"),
         field("X-Payload-Length").cast("long").alias("stated_bytes"),
         F.when(field("WARC-Type") == "response", body.substr(F.lit(len(HTTP_HEAD) + 1), F.col("length")))
@@ -148,7 +158,7 @@ def read_archives(spark: SparkSession, path: str, archive_id: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist([{
                         "page_id": page_id.as_py(), "payload_bytes": length, "payload_digest": digest.hexdigest()}])
 
-    joined = (records.where("segmented").select("page_id", "segment", "stated_digest", "payload")
-              .repartition("page_id").sortWithinPartitions("page_id", "segment")
+    joined = (records.where("segmented").repartition("origin").sortWithinPartitions("origin", "segment")
+              .select("page_id", "segment", "stated_digest", "payload")
               .mapInArrow(join_segments, "page_id long, payload_bytes long, payload_digest string"))
     return whole.unionByName(joined.withColumns({"record_type": F.lit("response"), "refers_to": F.lit(None).cast("long")}))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import glob
 import hashlib
 import os
 
@@ -18,12 +19,13 @@ def test_quality_rules_count_and_judge(spark, docs, no_docs):
     repeated = "one two three four five six seven eight nine ten"
     rows = [(k, prose(150, k), "en") for k in range(20)]
     rows += [(50, f"{repeated} {repeated} x\n{repeated}\n{repeated}", "en"), (51, "### " * 100, None),
-             (52, prose(150, 60).upper() + "!!", "xx"), (53, None, None), (54, " \n", "en")]
+             (52, prose(150, 60).upper() + "!!", "en"), (55, prose(150, 60).upper() + "!!", "xx"), (53, None, None), (54, " \n", "en")]
     got = {r.doc_id: r for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert all(got[k].kept for k in range(20))
     assert (got[50].n_words, got[50].n_repeat_words, got[50].n_dup_lines, got[50].base_failed) == (41, 40, 1, True)
     assert (got[51].n_symbols, got[51].word_chars, got[51].n_repeat_words) == (300, 300, 100)
     assert not got[52].base_failed and not got[52].kept
+    assert got[55].kept  # nothing shows that this language is written otherwise
     assert [got[k].n_words for k in (53, 54)] == [0, 0] and not got[53].kept
     assert quality_rules.judge(docs).count() == len(document_rows())
     assert quality_rules.judge(no_docs).count() == 0
@@ -42,7 +44,19 @@ def test_no_document_is_rejected_for_its_language(spark):
     rows += [(200, written(1, *dutch), "nl"), (201, written(2, *dutch), None), (300, written(3), "pt"), (301, written(3), "en")]
     got = {r.doc_id: r for r in quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
     assert {k for k, r in got.items() if not r.kept} == {300, 301}
-    assert {k for k, r in got.items() if r.word_distance is None} == {200, 201}
+    assert {k for k, r in got.items() if r.word_distance is None} == {201} == {k for k, r in got.items() if r.class_distance is None}
+
+
+def test_verdicts_follow_from_the_references(spark):
+    schema = "doc_id long, text string, lang string"
+    phrases = " ".join("".join(chr(0x4E00 + (k * 7 + j * 13) % 500) for j in range(6)) for k in range(90))  # not a real text
+    rows = [(100 + k, prose(150, k), "en") for k in range(25)] + [(10, phrases, "zh"), (11, phrases, None), (12, "#x " + prose(150, 12).upper(), "en")]
+    table = spark.createDataFrame(rows, schema)
+    whole = {r.doc_id: tuple(r) for r in quality_rules.judge(table).collect()}
+    assert {k for k, r in whole.items() if not r[-1]} == {12}
+    references = quality_rules.fit_references(table)
+    alone = [tuple(quality_rules.judge(table.where(f"doc_id = {k}"), references).first()) for k in (100, 10, 12)]
+    assert alone == [whole[k] for k in (100, 10, 12)]
 
 
 def test_quality_model_learns_structure(spark, no_docs):
@@ -79,6 +93,16 @@ def test_secrets():
     assert secret_scan.find_spans(key + " " * 300 + word)[1:] == []
 
 
+def test_addresses_of_pages_are_no_secrets():
+    # All credentials and addresses below are made up.
+    page = "see https://en.example.org/wiki/Battle1066OfHastings today"
+    assert secret_scan.find_spans(page) == [] == secret_scan.find_spans(f"{page}, user: anna")
+    assert secret_scan.find_spans(f"https://example.org/x {'aB3' * 8}") == []
+    word = "aB3" * 8
+    found = secret_scan.find_spans(f"user=anna postgres://anna:{word}@db.example.org/x")
+    assert [k for *_, k in found] == ["identifier", "endpoint", "random"]
+
+
 def test_secrets_assigned_without_spaces():
     # All credentials below are made up.
     key, word = "AKIA" + "Z" * 16, "aB3/" * 10
@@ -225,5 +249,15 @@ def test_archives_read_back(spark, tmp_dir):
         assert (got[k].payload_bytes, got[k].payload_digest) == (len(payload), hashlib.sha1(payload).hexdigest())
         assert (got[k].record_type, got[k].refers_to) == (("revisit", 8) if k in (1, 4) else ("response", None))
     assert web_archive.read_records(spark, path, archive_id).where("segmented").count() == 5
+    lines = [line for part in glob.glob(f"{path}/part-*") for line in open(part, "rb").read().split(b"\r\n")]
+    ids = [line for line in lines if line.startswith(b"WARC-Record-ID: <urn:uuid:")]
+    assert len(ids) == len(set(ids)) == sum(line.startswith(b"WARC-Date: 2") for line in lines) == 1 + len(pages) + 4
+    assert f"WARC-Record-ID: <urn:uuid:{archive_id}>".encode() in ids
+
+    # Two pages of one id, both longer than a segment.
+    twice = spark.createDataFrame([(1, None, "a" * 27_000), (1, None, "b" * 34_000), (1, None, "b" * 34_000)], "page_id long, url string, html string")
+    again = os.path.join(tmp_dir, "again")
+    sizes = web_archive.read_archives(spark, again, web_archive.write_archives(twice, again, segment_bytes=10_000)).select("payload_bytes", "payload_digest")
+    assert sorted(map(tuple, sizes.collect())) == sorted((len(t), hashlib.sha1(t).hexdigest()) for t in (b"a" * 27_000, b"b" * 34_000, b"b" * 34_000))
     empty = os.path.join(tmp_dir, "empty")
     assert web_archive.read_archives(spark, empty, web_archive.write_archives(table.limit(0), empty)).count() == 0
