@@ -2,36 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from licita.llm.storage import stored
 
-# Links that one task can join in some ten MB of memory.
-TASK_LINKS = 1_000_000
-
-
-def join_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node of the links with one node of its component, the same for all its nodes."""
-    columns = [np.concatenate(c) for c in zip(*([c.to_numpy() for c in batch.columns] for batch in batches))]
-    nodes, ends = np.unique(np.concatenate([*columns, np.empty(0, np.int64)]).astype(np.int64), return_inverse=True)
-    into = list(range(len(nodes)))
-
-    def first(k: int) -> int:
-        while into[k] != k:
-            into[k] = k = into[into[k]]
-        return k
-
-    for a, b in zip(*(part.tolist() for part in np.split(ends, 2))):
-        a, b = first(a), first(b)
-        into[max(a, b)] = min(a, b)
-    joined = nodes[np.array([first(k) for k in into], np.int64)]
-    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(joined)], ["node", "into"])
-
 
 def _contract(edges: DataFrame, step: int) -> DataFrame:
     """Each node with the neighbour, itself included, that comes first in a random order."""
@@ -41,22 +16,22 @@ def _contract(edges: DataFrame, step: int) -> DataFrame:
     return both.groupBy("node").agg(F.min(order).alias("first")).select("node", F.least("first", own)["node"].alias("into"))
 
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for each node of ``links`` (``a``, ``b``).
 
-    While there are more than ``task_links`` links, each node joins a neighbour and only the
-    links between the nodes joined remain; every such step removes about half of the nodes,
-    whatever the graph's shape.  The few links left in the end are joined in one task.
+    Each node joins a neighbour, and only the links between the nodes joined remain; every such
+    step removes about half of the nodes, whatever the graph's shape, until no link is left.
+    Each node is then followed through the steps to the one that its component came down to.
     """
     edges = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
                    "component-links")
     steps: list[DataFrame] = []
-    while edges.count() > task_links:
+    while not edges.isEmpty():
         steps.append(stored(_contract(edges, len(steps)), "component-steps"))
         ends = [steps[-1].select(F.col("node").alias(c), F.col("into").alias(into)) for c, into in ("ax", "by")]
         edges = stored(edges.join(ends[0], "a").join(ends[1], "b").where("x <> y")
                        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "component-links")
-    labels = edges.repartition(1).mapInArrow(join_links, "node long, into long")
+    labels = steps.pop() if steps else edges.select(F.col("a").alias("node"), F.col("b").alias("into"))
     for step in reversed(steps):  # from the last links back to the first
         last = labels.select(F.col("node").alias("into"), F.col("into").alias("label"))
         labels = step.join(last, "into", "left").select("node", F.coalesce("label", "into").alias("into"))

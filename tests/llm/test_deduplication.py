@@ -77,12 +77,12 @@ def test_links_join_components_once():
     assert len(links) == 2 and {k for link in links for k in link} == {0, 1, 3}
 
 
-def test_components_do_not_depend_on_where_they_are_joined(spark):
+def test_components_of_chains_loops_and_no_links(spark):
     links = [(k, k + 1) for k in range(10, 60)] + [(3, 2), (2, 1), (5, 5), (100, 10)]
     want = {**dict.fromkeys([*range(10, 61), 100], 10), 1: 1, 2: 1, 3: 1}
     table = spark.createDataFrame(links, "a long, b long")
-    for most in (1000, 0):
-        assert {r.node: r.component for r in connected_components(table, most).collect()} == want
+    assert {r.node: r.component for r in connected_components(table).collect()} == want
+    assert connected_components(table.where("a = b")).count() == 0
 
 
 def test_repeated_passages_match_a_count_of_all_strings(spark, docs, no_docs):
