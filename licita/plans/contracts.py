@@ -20,7 +20,7 @@ from licita import rules
 from licita.operators import base, boamp, decp, gencat, place
 from licita.operators.contracts import CONTRACT_COLUMNS, KEY, contract_columns, missing_key_reason
 from licita.operators.merge import upsert
-from licita.plans.workspace import scratch, staged
+from licita.plans.workspace import scratch
 from licita.sources.tables import read_table
 from licita.sources.warehouse import Warehouse, bucket_of
 
@@ -176,12 +176,15 @@ def merge_batch(warehouse: Warehouse, source: str, rows: DataFrame,
     registered if absent.
     """
     touched: list[int] = []
-    if warehouse.newest_buckets(source):
-        rows = staged(rows, "batch")
+    if known := warehouse.newest_buckets(source):
+        rows = rows.persist()
         touched = [r[0] for r in rows.select(bucket_of()).distinct().collect()]
     merged = upsert(warehouse.read_buckets(source, touched), rows, synced_at)
     warehouse.register_source(source)
-    return warehouse.write_source(merged, source)
+    written = warehouse.write_source(merged, source)
+    if known:
+        rows.unpersist()
+    return written
 
 
 def _sync_query(spark: SparkSession, root: str, table: str, columns: list[str]) -> DataFrame:

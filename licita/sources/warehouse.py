@@ -70,7 +70,7 @@ SEEDS = {
 }
 
 # Buckets of each source's contracts; a warehouse keeps the number it was begun with.
-BUCKETS = 16
+BUCKETS = 8
 
 
 def bucket_of() -> Column:

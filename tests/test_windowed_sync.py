@@ -8,7 +8,7 @@ from collections import Counter
 
 from licita.plans import contracts, registry
 from licita.sources.tables import SCHEMAS, read_table
-from licita.sources.warehouse import Warehouse
+from licita.sources.warehouse import BUCKETS, Warehouse
 
 
 def base_rows(spark, *rows: tuple[int | None, int, str | None, float]):
@@ -42,7 +42,7 @@ def test_a_small_batch_keeps_the_files_of_other_buckets(spark, tmp_dir):
     for _ in range(2):
         contracts.sync_records(base_rows(spark, (7, 2024, "2024-05-01", 5.0)), "base_contracts", warehouse)
     after = warehouse.newest_buckets("PT_BASE")
-    assert len(before) > 10 and sum(after[b] != before[b] for b in before) == 1 and after.keys() == before.keys()
+    assert len(before) == BUCKETS and sum(after[b] != before[b] for b in before) == 1 and after.keys() == before.keys()
     got = {r.source_id: float(r.award_value) for r in warehouse.read("contracts").collect()}
     assert got == {str(k): 5.0 if k == 7 else 1.0 for k in range(200)}
 
