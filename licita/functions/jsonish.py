@@ -54,6 +54,13 @@ def string_or_list(c: Column | str, sep: str) -> Column:
             .when(is_array(v), F.array_join(F.try_variant_get(v, "$", "array<string>"), sep)))
 
 
+def strings(c: Column | str) -> Column:
+    """A JSON string as a list of one, or a JSON list of strings; other shapes null."""
+    v = variant(c)
+    return (F.when(is_string(v), F.array(as_string(v)))
+            .when(is_array(v), F.try_variant_get(v, "$", "array<string>")))
+
+
 def scalar_or_list(c: Column | str, sep: str) -> Column:
     """A JSON scalar as text, or a list's elements as text joined by ``sep``; objects null."""
     v = variant(c)

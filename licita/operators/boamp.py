@@ -207,7 +207,7 @@ def normalize(notices: DataFrame) -> DataFrame:
         # Latest publication wins; on a tie an award, then the greatest idweb.
         F.struct(F.coalesce(published, F.lit("0001-01-01").cast("date")).alias("d"),
                  is_award.alias("award"), F.col("idweb")).alias(ARRIVAL),
-        "idweb",
+        "idweb", "dateparution", J.strings("titulaire").alias("awardees"),
     )
 
 

@@ -178,7 +178,7 @@ def normalize(raw: DataFrame) -> DataFrame:
         yes_no_flag(t["es_agregada"]).alias("is_aggregated"),
         cpv_list("codi_cpv").alias("cpv_codes"),
         F.struct(F.col("page"), F.col("position")).alias(ARRIVAL),
-        "page", "position",
+        "page", "position", "updated_at",
     )
     return out
 

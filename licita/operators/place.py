@@ -126,7 +126,7 @@ def normalize(entries: DataFrame) -> DataFrame:
         "num_offers", to_local_timestamp("updated").alias("date_updated"), "date_contract_start",
         codes.alias("cpv_codes"),
         arrival(F.col("result_index")).alias(ARRIVAL),
-        "archive", "member", "position", "result_index",
+        "archive", "member", "position", "result_index", "updated",
     )
 
 

@@ -208,6 +208,17 @@ def default_assets(localities: DataFrame, existing: DataFrame | None = None,
                                        ["locality_id", "asset_type"], "left_anti"))
 
 
+def operator_directory(localities: DataFrame, services: DataFrame, concessions: DataFrame) -> DataFrame:
+    """Both networks of every locality with the last known operator: of the registry's services or
+    of a concession award.  Networks without either keep nulls."""
+    fields = ("operator", "management_type", "start_date", "end_date")
+    known = (services.where("locality_id IS NOT NULL").select("asset_id", F.lit("registry").alias("origin"), *fields)
+             .unionByName(concessions.select("asset_id", F.lit("concession").alias("origin"), *fields)))
+    towns = localities.select(F.col("id").alias("locality_id"), "country", F.col("name").alias("municipality"), "population")
+    return (default_assets(localities).join(towns, "locality_id").join(known, "asset_id", "left")
+            .select("locality_id", "asset_type", "country", "municipality", "population", "origin", *fields))
+
+
 def water_supply(assets: DataFrame, operators: DataFrame, localities: DataFrame) -> DataFrame:
     """One row per operated water network, with its locality's details where known."""
     loc = localities.select(F.col("id").alias("locality_id"), "country", F.col("name").alias("municipality"),

@@ -138,14 +138,18 @@ def sync_records(raw: DataFrame, table: str, warehouse: Warehouse, synced_at: da
     return merge_batch(warehouse, feed.source, feed.to_contracts(wanted.where(missing_id(table).isNull())), synced_at)
 
 
+def change_date(table: str) -> Column:
+    """The day on which a record was last changed, as written: time and offset do not move it."""
+    return F.substring(F.col(FEEDS[table].changed).cast("string"), 1, 10).try_cast("date")
+
+
 def changed_within(table: str, start: str, end: str) -> Column:
     """Whether a record's change date, as written, lies from ``start`` to ``end``, both included.
 
-    Time and offset do not move the date.  Spanish platform entries without a date always
-    belong to the window, records of the other feeds never do.
+    Spanish platform entries without a date always belong to the window, records of the
+    other feeds never do.
     """
-    day = F.substring(F.col(FEEDS[table].changed).cast("string"), 1, 10).try_cast("date")
-    return F.coalesce(day.between(F.lit(start).cast("date"), F.lit(end).cast("date")), F.lit(table == "place_entries"))
+    return F.coalesce(change_date(table).between(F.lit(start).cast("date"), F.lit(end).cast("date")), F.lit(table == "place_entries"))
 
 
 def backfill_window(spark: SparkSession, root: str, warehouse: Warehouse, start: str, end: str,

@@ -1,4 +1,4 @@
-"""Writers: the award-list CSV and bulk export to a relational database."""
+"""Writers: the award-list CSV, JSON lines for bulk loads, and export to a relational database."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from licita.operators.contracts import CONTRACTS_DDL
+from licita.sources.warehouse import complete_versions
+
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -52,6 +55,29 @@ def read_awards_csv(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
+# Times as stored, without a zone; a null column has no member.
+JSON_OPTIONS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss", "encoding": "UTF-8"}
+
+
+def export_json(contracts: DataFrame, location: str) -> str:
+    """Write contracts as line-delimited JSON files, one object per contract; returns their folder.
+
+    Each export is a new numbered folder in ``location`` and holds every contract once, so a
+    bulk load of the returned folder replaces what an earlier one loaded.  A stopped export
+    leaves the last complete one as it was.
+    """
+    version = (complete_versions(contracts.sparkSession, location) or [0])[-1] + 1
+    path = os.path.join(location, f"version={version}")
+    contracts.write.mode("errorifexists").options(**JSON_OPTIONS, ignoreNullFields="true").json(path)
+    return path
+
+
+def read_json_export(spark: SparkSession, path: str) -> DataFrame:
+    """The contracts of an export; one without product codes has an empty list."""
+    rows = spark.read.schema(CONTRACTS_DDL).options(**JSON_OPTIONS).json(path)
+    return rows.withColumn("cpv_codes", F.coalesce("cpv_codes", F.array().cast("array<string>")))
+
+
 def to_jdbc_rows(contracts: DataFrame) -> DataFrame:
     """Contracts rows in a shape every JDBC dialect accepts: the CPV array as ';'-joined text."""
     return contracts.withColumn("cpv_codes", F.array_join("cpv_codes", ";"))

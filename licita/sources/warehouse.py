@@ -80,6 +80,20 @@ def bucket_of() -> Column:
 _VERSION = re.compile(r"^version=(\d+)$")
 
 
+def complete_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the ``version=N`` folders in ``folder`` that were written to the end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for st in fs.listStatus(path):
+        m = _VERSION.match(st.getPath().getName())
+        if m and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(m.group(1)))
+    return sorted(out)
+
+
 class Warehouse:
     """Versioned Parquet tables under one root folder (a shared file system path)."""
 
@@ -93,18 +107,7 @@ class Warehouse:
         return os.path.join(base, f"{PARTITIONED[table]}={part}") if part else base
 
     def _versions(self, folder: str) -> list[int]:
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
-        out = []
-        for st in fs.listStatus(path):
-            m = _VERSION.match(st.getPath().getName())
-            if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(m.group(1)))
-        return sorted(out)
+        return complete_versions(self.spark, folder)
 
     def _values(self, folder: str, column: str) -> list[str]:
         """Values of a partition column that have a folder."""
