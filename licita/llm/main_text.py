@@ -11,6 +11,7 @@ page's text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
@@ -47,7 +48,10 @@ LONG = 350
 # Marked elements within each other that are looked into.
 DEEPEST = 8
 STOP_WORDS = 0.15
-UNFINISHED_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
+TAG_START = re.compile(r"<[a-zA-Z/!?]")
+COMMENT_END = re.compile(r"--!?>")
+# How a page's footer begins when no element says that it is one.
+COPYRIGHT = re.compile(r"(?:copyright|©|\(c\))[\s©(c)]*\d{4}\b", re.IGNORECASE)
 
 
 @dataclass(eq=False)
@@ -81,13 +85,26 @@ class Block:
         return self.linked > LINK_DENSITY * len(self.text)
 
 
+@dataclass(frozen=True)
+class Open:
+    """An open element and what holds for text in it, so that no text looks through all elements around it."""
+
+    tag: str = ""
+    never: bool = False  # in a part that holds no article text
+    unread: bool = False  # in such a part within a line of text
+    link: bool = False
+    heading: bool = False
+    main: Main | None = None
+    marks: tuple[Mark, ...] = ()
+
+
 class BlockReader(HTMLParser):
-    """Collects a page's blocks."""
+    """Collects a page's blocks in time proportional to its length, however deep its elements lie."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Element, its part (a Main, "never", "link" or "") and its mark.
-        self.open: list[tuple[str, str | Main, Mark | None]] = []
+        self.open = [Open()]
+        self.count: Counter[str] = Counter()  # open elements by tag
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = 0
@@ -95,22 +112,26 @@ class BlockReader(HTMLParser):
     def close_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            mains = [part for _, part, _ in self.open if isinstance(part, Main)]
-            self.blocks.append(Block(text, self.linked, any(part == "never" for _, part, _ in self.open),
-                                     mains[-1] if mains else None, any(tag in HEADINGS for tag, *_ in self.open),
-                                     [mark for *_, mark in self.open if mark][:DEEPEST]))
-            for main in mains:
-                main.end = len(self.blocks)
+            at = self.open[-1]
+            self.blocks.append(Block(text, self.linked, at.never, at.main, at.heading, list(at.marks)))
         self.parts, self.linked = [], 0
 
+    def end_elements(self, k: int) -> None:
+        """Close the open elements from place ``k`` on."""
+        for element, around in zip(self.open[k:], self.open[k - 1:]):
+            self.count[element.tag] -= 1
+            if element.main and element.main is not around.main:
+                element.main.end = len(self.blocks)
+        del self.open[k:]
+
     def pop(self, tag: str, within: frozenset[str] = frozenset()) -> None:
         """Close the innermost open ``tag``, looking no further than an element of ``within``."""
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
-                return
-            if self.open[k][0] in within:
-                return
+        if self.count[tag]:
+            for k in range(len(self.open) - 1, 0, -1):
+                if self.open[k].tag == tag:
+                    return self.end_elements(k)
+                if self.open[k].tag in within:
+                    return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -122,21 +143,20 @@ class BlockReader(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
+        around = self.open[-1]
         names = [set(re.split(r"[^a-z]+", name)) for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()]
         marks = {w for words in names if not words & STATES for w in words}
-        inside = any(isinstance(part, Main) for _, part, _ in self.open)
-        marked = marks & READERS if tag in MAIN else marks & MARKS or "header" in marks and not inside
+        marked = marks & READERS if tag in MAIN else marks & MARKS or "header" in marks and not around.main
         mark = Mark(bool(marks & READERS)) if marked and tag in BLOCKS and tag not in ("html", "body") else None
-        if tag in NEVER or tag == "header" and not inside or marked and tag not in BLOCKS and tag != "html":
-            part = "never"
-        elif tag in MAIN or "main" in marks and tag == "div":
-            part = Main(tag, len(self.blocks), len(self.blocks))
-            for *_, around in self.open:
-                if around:
-                    around.holds_main = True
-        else:
-            part = "link" if tag == "a" else ""
-        self.open.append((tag, part, mark))
+        never = tag in NEVER or tag == "header" and not around.main or bool(marked) and tag not in BLOCKS and tag != "html"
+        main = around.main
+        if not never and (tag in MAIN or "main" in marks and tag == "div"):
+            main = Main(tag, len(self.blocks), len(self.blocks))
+            for outer in around.marks:
+                outer.holds_main = True
+        self.open.append(Open(tag, around.never or never, tag not in BLOCKS and (around.unread or never), around.link or tag == "a" and not never,
+                              around.heading or tag in HEADINGS, main, (*around.marks, mark)[:DEEPEST] if mark else around.marks))
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -149,21 +169,31 @@ class BlockReader(HTMLParser):
         self.pop(tag)
 
     def handle_data(self, data: str) -> None:
-        parts = [part for _, part, _ in self.open]
-        block = max((k for k, (tag, *_) in enumerate(self.open) if tag in BLOCKS), default=-1)
-        if "never" in parts[block + 1:]:  # a marked part within a line of text
+        if self.open[-1].unread:
             return
         self.parts.append(data)
-        if "link" in parts:
+        if self.open[-1].link:
             self.linked += len(data.strip())
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment that never ends takes the rest of the page."""
+        end = COMMENT_END.search(self.rawdata, i + 2)
+        return end.end() if end else len(self.rawdata)
+
+    def read(self, html: str) -> list[Block]:
+        self.feed(html)
+        self.close()
+        self.close_block()
+        self.end_elements(1)
+        return self.blocks
+
 
 def first_pass(blocks: list[Block]) -> list[bool | None]:
     """True for article text, False for none, None for blocks to be judged by their neighbours."""
     labels: list[bool | None] = []
     for block, after in zip(blocks, [*blocks[1:], None]):
         words = block.text.lower().split()
-        if block.never:
+        if block.never or not block.main and len(block.text) < LONG and COPYRIGHT.match(block.text):
             labels.append(False)
         elif block.links:  # an article's title may link to the article itself
             titled = block.heading and block.main and after and after.main and not after.never and not after.links
@@ -255,13 +285,16 @@ def article_blocks(blocks: list[Block], first: int = 0, depth: int = 0) -> list[
     return keep
 
 
+def without_unfinished_tag(html: str) -> str:
+    """The page without a tag that its end cuts off."""
+    cut = TAG_START.search(html, html.rfind(">") + 1)
+    return html[:cut.start()] if cut else html
+
+
 def main_text(html: str | None) -> str:
     """The page's article text: blocks in page order, joined by an empty line."""
-    reader = BlockReader()
-    reader.feed(UNFINISHED_TAG.sub("", html or ""))
-    reader.close()
-    reader.close_block()
-    return "\n\n".join(b.text for b, kept in zip(reader.blocks, article_blocks(reader.blocks)) if kept)
+    blocks = BlockReader().read(without_unfinished_tag(html or ""))
+    return "\n\n".join(b.text for b, kept in zip(blocks, article_blocks(blocks)) if kept)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -235,6 +235,20 @@ def test_a_marked_class_does_not_remove_the_page():
     assert main_text.main_text("<div class='widget'>" * 3000 + PROSE[0]) == PROSE[0]
 
 
+def test_broken_pages_are_read_in_one_pass():
+    deep = 50_000
+    for start in ("<div>", "<article>", "<b><hr>", "<span></i>", "<div class='menu-bar'>"):
+        assert main_text.main_text(start * deep + PROSE[0]) == PROSE[0]
+    assert main_text.main_text(f"<p>{PROSE[0]}</p>" + "<a " * deep) == PROSE[0]
+    assert main_text.main_text(f"<p>{PROSE[0]}<!-- x <p>{PROSE[1]}") == PROSE[0]
+    assert main_text.main_text(f"<p>{PROSE[0]}<!--><p>{PROSE[1]}<!-- a --!>") == f"{PROSE[0]}\n\n{PROSE[1]}"
+
+
+def test_plain_footers_are_left_out():
+    for footer in ("Copyright 2024 Acme", "© 2019-2024 Acme. All rights reserved.", "Copyright (c) 2024 Acme"):
+        assert main_text.main_text(f"<div>{PROSE[0]}</div><div>Copyright law</div><div>{footer}</div>") == f"{PROSE[0]}\n\nCopyright law"
+
+
 def test_archives_read_back(spark, tmp_dir):
     copy = "<p>é漢🙂 WARC/1.1\r\n\r\n\r\n</p>" * 60
     pages = {1: copy, 2: "small", 3: "small", 4: copy, 5: None, 6: "", 7: "é🙂" * 40_000, 8: copy, 9: copy + "."}
