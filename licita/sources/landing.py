@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from typing import IO
 from xml.parsers import expat
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
@@ -199,35 +201,53 @@ def read_sheet_by_position(spark: SparkSession, path: str, columns: Sequence[tup
 # then taken apart with Spark's own regular-expression and join operators.
 
 XLSX_PART_SCHEMA = "workbook string, part string, first_index long, text string"
-_CHUNK = 2000
-
-
-def _xlsx_parts(sheet_part: str) -> Callable[[Iterable[pd.DataFrame]], Iterable[pd.DataFrame]]:
-    def cut(text: str, closing: str) -> list[tuple[int, str]]:
-        pieces = text.split(closing)
-        out, index = [], 0
-        for i in range(0, len(pieces), _CHUNK):
-            group = pieces[i:i + _CHUNK]
-            out.append((index, closing.join(group) + closing))
-            index += len(group)
-        return out
-
-    def read(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+_XLSX_ARROW = pa.schema([("workbook", pa.string()), ("part", pa.string()), ("first_index", pa.int64()), ("text", pa.string())])
+_BLOCK = 1 << 20
+
+
+def _chunks(part: IO[bytes], closing: bytes) -> Iterator[tuple[int, str]]:
+    """An XML part in pieces of about a block that end with ``closing``, each with the number of
+    such elements before it."""
+    held, index = bytearray(), 0
+    while block := part.read(_BLOCK):
+        searched = max(0, len(held) - len(closing))
+        held += block
+        end = held.rfind(closing, searched)
+        if end >= 0:
+            end += len(closing)
+            yield index, held[:end].decode("utf-8")
+            index += held.count(closing, 0, end)
+            del held[:end]
+    if held:
+        yield index, held.decode("utf-8")
+
+
+def _xlsx_parts(sheet_part: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cut workbooks into chunks.  Each is unzipped twice and never held whole: a damaged one is
+    rejected before any of its rows is passed on."""
+    elements = {"xl/sharedStrings.xml": ("strings", b"</si>"), sheet_part: ("sheet", b"</row>")}
+
+    def row(*values: object) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, _XLSX_ARROW)], schema=_XLSX_ARROW)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = []
-            for path, content in zip(b["path"], b["content"]):
+            for path, content in zip(b.column("path").to_pylist(), b.column("content")):
                 book = _name(path)
                 try:
-                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                        names = set(zf.namelist())
-                        if "xl/sharedStrings.xml" in names:
-                            text = zf.read("xl/sharedStrings.xml").decode("utf-8")
-                            rows += [(book, "strings", i, t) for i, t in cut(text, "</si>")]
-                        text = zf.read(sheet_part).decode("utf-8")
-                        rows += [(book, "sheet", i, t) for i, t in cut(text, "</row>")]
+                    with zipfile.ZipFile(io.BytesIO(content.as_py())) as zf:
+                        names = [n for n in elements if n == sheet_part or n in zf.namelist()]
+                        for name in names:
+                            with zf.open(name) as part:
+                                while part.read(_BLOCK):
+                                    pass
+                        for name in names:
+                            kind, closing = elements[name]
+                            with zf.open(name) as part:
+                                for index, text in _chunks(part, closing):
+                                    yield row(book, kind, index, text)
                 except (zipfile.BadZipFile, KeyError, OSError, EOFError) as exc:
-                    rows.append((book, "reject", 0, f"unreadable workbook: {type(exc).__name__}"))
-            yield pd.DataFrame(rows, columns=["workbook", "part", "first_index", "text"])
+                    yield row(book, "reject", 0, f"unreadable workbook: {type(exc).__name__}")
     return read
 
 
@@ -251,7 +271,7 @@ def xlsx_cells(spark: SparkSession, path: str, sheet_part: str = "xl/worksheets/
     strings resolved, numbers and serial dates as written)."""
     books = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    parts = books.mapInPandas(_xlsx_parts(sheet_part), XLSX_PART_SCHEMA)
+    parts = books.mapInArrow(_xlsx_parts(sheet_part), XLSX_PART_SCHEMA)
     strings = (parts.where(F.col("part") == "strings")
                .select("workbook", "first_index",
                        F.posexplode(F.regexp_extract_all("text", F.lit(r"(?s)<si>(.*?)</si>"), 1)).alias("_i", "si"))

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
+import tracemalloc
 import zipfile
+from collections import Counter
+
+import pyarrow as pa
 
 from licita.plans import landing as jobs
 from licita.sources import landing
@@ -121,6 +126,30 @@ def test_xlsx_rows_by_header_name(spark, tmp_dir):
         (1, "Alfa & Beta", 10.5), (2, " padded ", None), (3, "x < y", 7.0), (4, None, None)]
 
 
+def test_a_large_sheet_is_read_in_pieces():
+    line = '<row><c r="A1" t="inlineStr"><is><t>é</t></is></c></row>'
+    book = io.BytesIO()
+    with zipfile.ZipFile(book, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("xl/sharedStrings.xml", "<sst>" + "<si><t>x</t></si>" * 100_000 + "</sst>")
+        zf.writestr("xl/worksheets/sheet1.xml", f"<worksheet><sheetData>{line * 400_000}</sheetData></worksheet>")
+    whole = book.getvalue()
+    damaged = whole.replace(zipfile.ZipFile(book).infolist()[1].CRC.to_bytes(4, "little"), b"made")  # a made-up checksum
+    books = pa.record_batch({"path": ["a/whole.xlsx", "a/damaged.xlsx"], "content": [whole, damaged]})
+    found, before = Counter(), Counter()
+    tracemalloc.start()
+    for piece in landing._xlsx_parts("xl/worksheets/sheet1.xml")([books]):
+        [row] = piece.to_pylist()
+        of = row["workbook"], row["part"]
+        assert row["first_index"] == before[of]
+        before[of] += row["text"].count("</si>" if row["part"] == "strings" else "</row>")
+        found[of] += row["text"].count("<c ")
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == {("whole.xlsx", "strings"): 0, ("whole.xlsx", "sheet"): 400_000, ("damaged.xlsx", "reject"): 0}
+    assert before["whole.xlsx", "strings"] == 100_000
+    assert peak < len(line) * 400_000 / 2
+
+
 def test_landing_periods_against_a_calendar_walk(spark):
     import datetime as dt
 
