@@ -47,6 +47,21 @@ def test_a_small_batch_keeps_the_files_of_other_buckets(spark, tmp_dir):
     assert got == {str(k): 5.0 if k == 7 else 1.0 for k in range(200)}
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_dir):
+    warehouse = Warehouse(spark, os.path.join(tmp_dir, "warehouse"))
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    for name, size in small.items():
+        spark.conf.set(name, size)
+    try:
+        contracts.sync_records(base_rows(spark, *((k, 2023, "2023-05-01", 1.0) for k in range(4000))), "base_contracts", warehouse)
+    finally:
+        for name in small:
+            spark.conf.unset(name)
+    buckets = warehouse.newest_buckets("PT_BASE").values()
+    assert len(buckets) == BUCKETS and all(sum(f.endswith(".parquet") for f in os.listdir(b)) > 1 for b in buckets)
+    assert warehouse.read("contracts").select("source_id").distinct().count() == 4000
+
+
 def test_windows_take_dates_as_written(spark):
     days = ["2024-01-01T23:59:59-12:00", "2024-12-31", "2023-12-31T23:59:59Z", "2025-01-01", None, "soon"]
     rows = spark.createDataFrame([(d, d, d) for d in days], "updated string, updated_at string, dateparution string")
